@@ -1,0 +1,78 @@
+"""Bounded-memory sketches that Spark's built-ins do not provide.
+
+Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al.,
+"Mergeable Summaries", PODS 2012).  Each task keeps, per group, at most
+``capacity`` counters: every Arrow batch is counted exactly and merged into
+the task's summary; when the summary grows beyond ``capacity`` the
+``capacity+1``-th largest counter is subtracted from all counters and the
+non-positive ones are dropped.  The subtracted amount ``D`` bounds the
+undercount of every item, and ``D <= n / (capacity + 1)``.
+
+The per-task summaries are then merged by a distributed aggregate on
+``(group, item)`` - one row per task per item, so a hot item is combined on
+the map side - and the per-group totals ``n`` and ``D`` by a second tiny
+aggregate.  ``estimate + D_group`` is an upper bound of the exact count
+that is never more than ``n_group / (capacity + 1)`` above it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "grp long, item long, est long, n long, dropped long"
+
+
+def _summarize(group_col: str, item_col: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict[int, pd.Series] = {}
+        totals: dict[int, list[int]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for grp, sub in pdf.groupby(group_col, sort=False):
+                counts = sub[item_col].value_counts()
+                merged = counters.get(grp)
+                merged = counts if merged is None else merged.add(counts, fill_value=0)
+                tot = totals.setdefault(grp, [0, 0])
+                tot[0] += len(sub)
+                if len(merged) > capacity:
+                    cut = int(merged.nlargest(capacity + 1).iloc[-1])
+                    merged = merged - cut
+                    merged = merged[merged > 0]
+                    tot[1] += cut
+                counters[grp] = merged.astype("int64")
+        out = []
+        for grp, series in counters.items():
+            out.append(pd.DataFrame({"grp": grp, "item": series.index.astype("int64"),
+                                     "est": series.values.astype("int64"), "n": 0, "dropped": 0}))
+        for grp, (n, dropped) in totals.items():
+            out.append(pd.DataFrame({"grp": [grp], "item": [None], "est": [0],
+                                     "n": [n], "dropped": [dropped]}))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def heavy_hitters(df: DataFrame, group_col: str, item_col: str, share: float = 0.01,
+                  capacity: int = 2000) -> DataFrame:
+    """Items holding at least ``share`` of their group's rows, in one pass.
+
+    ``group_col`` and ``item_col`` must be integral and ``item_col``
+    non-NULL.  Returns ``grp, item, est, n``: ``est`` is an upper bound of the
+    item's exact count within ``n / (capacity + 1)`` of it, and every item
+    with exact count at least ``share * n`` is listed.
+    """
+    slim = df.select(F.col(group_col).cast("long").alias("g"), F.col(item_col).cast("long").alias("i"))
+    summaries = slim.mapInPandas(_summarize("g", "i", capacity), _SUMMARY_SCHEMA)
+    items = (summaries.where(F.col("item").isNotNull())
+             .groupBy("grp", "item").agg(F.sum("est").alias("est")))
+    groups = (summaries.where(F.col("item").isNull())
+              .groupBy("grp").agg(F.sum("n").alias("n"), F.sum("dropped").alias("dropped")))
+    joined = items.join(groups, "grp")
+    upper = (F.col("est") + F.col("dropped")).alias("est")
+    return (joined.select("grp", "item", upper, "n")
+            .where(F.col("est") >= F.lit(share) * F.col("n")))
