@@ -84,3 +84,15 @@ def shrinking_totals(changes: DataFrame) -> DataFrame:
     shrunk = (F.coalesce(F.col("orders") < F.col("prev_orders"), F.lit(False))
               | F.coalesce(F.col("items") < F.col("prev_items"), F.lit(False)))
     return with_prev.where(F.col("prev_batch_id").isNotNull() & shrunk)
+
+
+def latest_per_group(changes: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
+    """Last row written per group (NULL is a group value), by ``version``.
+
+    An update-mode changelog's final state: for each group the row of the
+    highest ``version``.  An aggregate, so rows combine before the shuffle.
+    """
+    cols = changes.columns
+    chosen = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row"))
+    return chosen.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

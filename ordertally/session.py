@@ -51,8 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jroot = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jroot.get() if jroot.isDefined() else None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
