@@ -19,7 +19,7 @@ from ordertally.functions.keys import row_key
 from ordertally.operators.totals import MINUTE, SECOND, order_totals, weighted_revenue
 from ordertally.plans.decode_sql import ARCHIVE_TEXT_SQL, DECODED_MESSAGES_SQL, json_order_decode_sql
 from ordertally.schema import MESSAGE_ID
-from ordertally.sources.messages import decoded_messages
+from ordertally.sources.messages import decoded_messages, distinct_messages
 from ordertally.sources.tables import read_table
 
 TOTAL_FIELDS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
@@ -31,7 +31,7 @@ def timed_orders(spark: SparkSession, tables_dir: str, extra: list[str] | None =
     decoded = decoded_messages(msgs, distinct=False)
     timed = decoded.where(F.col("timestamp").isNotNull())
     cols = list(dict.fromkeys([*MESSAGE_ID, *(extra or []), *TOTAL_FIELDS]))
-    return timed.select(*cols).dropDuplicates(MESSAGE_ID)
+    return distinct_messages(timed.select(*cols))
 
 
 def order_totals_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,10 @@ def _digest_deduplicated_totals(texts: DataFrame) -> DataFrame:
     digested = texts.select(F.sha2(F.col("_text").cast("binary"), 256).alias("_digest"), "_text")
     decoded = decode_orders(digested, "_text", ["_digest"])
     timed = decoded.where(F.col("timestamp").isNotNull()).select("_digest", *TOTAL_FIELDS)
-    return order_totals(timed.dropDuplicates(["_digest"]), grain=SECOND)
+    # Identical texts decode identically, so a batch distinct() is a plain hash
+    # aggregate; a stream keeps the seen digests in its state store.
+    kept = timed.dropDuplicates(["_digest"]) if timed.isStreaming else timed.distinct()
+    return order_totals(kept, grain=SECOND)
 
 
 def order_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,15 +20,17 @@ from ordertally.schema import MESSAGE_ID, MESSAGE_SCHEMA
 def distinct_messages(messages: DataFrame, streaming_dedup: bool = True) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Shuffles by the message id, which is uniformly spread whatever the
-    skew of items or shops.  On a stream the seen ids are kept in the state
-    store, so a copy arriving in a later micro-batch is dropped too; a Kafka
-    source never repeats an offset, so ``streaming_dedup=False`` saves that
-    state there.
+    Rows sharing a message id are identical copies, so in batch this is a
+    ``distinct()`` over the (already narrowed) row: a hash aggregate whose
+    shuffle is keyed by the message id and therefore spread evenly whatever
+    the skew of items or shops.  On a stream the seen ids are kept in the
+    state store, so a copy arriving in a later micro-batch is dropped too; a
+    Kafka source never repeats an offset, so ``streaming_dedup=False`` saves
+    that state there.
     """
-    if messages.isStreaming and not streaming_dedup:
-        return messages
-    return messages.dropDuplicates(MESSAGE_ID)
+    if messages.isStreaming:
+        return messages.dropDuplicates(MESSAGE_ID) if streaming_dedup else messages
+    return messages.distinct()
 
 
 def decoded_messages(messages: DataFrame, extra: list | None = None,
