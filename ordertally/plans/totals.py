@@ -207,6 +207,23 @@ def groups_corrected_late(spark: SparkSession, tables_dir: str, min_lag_seconds:
                                   F.col("timestamp")).alias("rowkey"))
 
 
+def unstorable_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second totals the SQL store cannot hold, with the reason.
+
+    ``null_rowkey``: a key part (region, item, shop) is NULL.
+    ``time_out_of_range``: the event second does not fit the store's INT
+    column - typically millisecond times read as seconds.  The store jobs set
+    these totals aside instead of failing every batch on them.
+    """
+    t = order_totals_per_second(spark, tables_dir)
+    secs = F.unix_seconds("timestamp")
+    reason = (F.when(F.col("rowkey").isNull(), "null_rowkey")
+              .when((secs < F.lit(-(2 ** 31))) | (secs > F.lit(2 ** 31 - 1)), "time_out_of_range"))
+    return (t.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("region", "shopid", "itemid", "timestamp", "total_orders",
+                    "total_items_sold", "rowkey", "reason"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each plan returns; used by the tests.
 
@@ -357,3 +374,10 @@ FROM (SELECT *, epoch_us(append_time) // 1000000 - epoch_us("timestamp") // 1000
 WHERE lag >= 60
 GROUP BY region, shopid, itemid, "timestamp"
 """
+
+UNSTORABLE_TOTALS_SQL = f"""
+SELECT region, shopid, itemid, "timestamp", total_orders, total_items_sold, rowkey,
+       CASE WHEN rowkey IS NULL THEN 'null_rowkey' ELSE 'time_out_of_range' END AS reason
+FROM ({ORDER_TOTALS_SQL}) AS t
+WHERE rowkey IS NULL OR epoch_us("timestamp") // 1000000 NOT BETWEEN -2147483648 AND 2147483647
+"""
