@@ -68,10 +68,12 @@ def heavy_hitters(df: DataFrame, group_col: str, item_col: str, share: float = 0
     """
     slim = df.select(F.col(group_col).cast("long").alias("g"), F.col(item_col).cast("long").alias("i"))
     summaries = slim.mapInPandas(_summarize("g", "i", capacity), _SUMMARY_SCHEMA)
-    items = (summaries.where(F.col("item").isNotNull())
-             .groupBy("grp", "item").agg(F.sum("est").alias("est")))
-    groups = (summaries.where(F.col("item").isNull())
-              .groupBy("grp").agg(F.sum("n").alias("n"), F.sum("dropped").alias("dropped")))
+    # One aggregate serves both sides (group totals sit on the NULL item), so
+    # the summaries are computed once and the join reuses its shuffle.
+    merged = summaries.groupBy("grp", "item").agg(
+        F.sum("est").alias("est"), F.sum("n").alias("n"), F.sum("dropped").alias("dropped"))
+    items = merged.where(F.col("item").isNotNull()).select("grp", "item", "est")
+    groups = merged.where(F.col("item").isNull()).select("grp", "n", "dropped")
     joined = items.join(groups, "grp")
     upper = (F.col("est") + F.col("dropped")).alias("est")
     return (joined.select("grp", "item", upper, "n")

@@ -45,9 +45,20 @@ def storable(totals: DataFrame) -> Column:
 
 
 def upsert_snapshot(store: DataFrame, written: DataFrame, key: str = "rowkey") -> DataFrame:
-    """The store after writing ``written`` (one row per key) over ``store``."""
-    kept = store.join(written.select(key), key, "left_anti")
-    return kept.select(*STORE_COLUMNS).unionByName(written.select(*STORE_COLUMNS))
+    """The store after writing ``written`` (one row per key) over ``store``.
+
+    Expressed as one aggregate over ``store UNION written`` that keeps, per
+    key, the row of the newer version - a single shuffle on the key, no
+    join, and ``written`` is computed once.  Stored rows without a key are
+    kept as they are.
+    """
+    versioned = (store.select(*STORE_COLUMNS).withColumn("_version", F.lit(0))
+                 .unionByName(written.select(*STORE_COLUMNS).withColumn("_version", F.lit(1))))
+    keyed = versioned.where(F.col(key).isNotNull())
+    newest = keyed.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in STORE_COLUMNS]), F.col("_version")).alias("_row"))
+    unkeyed = store.where(F.col(key).isNull()).select(*STORE_COLUMNS)
+    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS]).unionByName(unkeyed)
 
 
 def shard_of(rowkey: Column, shards: int = SHARDS) -> Column:
