@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.decode import decode_orders
 from ordertally.functions.keys import delimited_row_key, row_key
 from ordertally.schema import TOTALS_COLUMNS
 
@@ -100,3 +101,24 @@ def weighted_revenue(orders: DataFrame, window_length: str = "1 minute") -> Data
         "region", "shopid", "itemid", F.col("window.start").alias("minute"),
         F.col("revenue").cast("double").alias("revenue"), "orders",
     )
+
+
+ORDER_FIELDS_FOR_TOTALS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
+
+
+def totals_of_distinct_texts(texts: DataFrame, grain: str = SECOND, keep_exact: bool = False) -> DataFrame:
+    """Totals where identical order texts count once.
+
+    ``texts`` holds ``_digest`` (a SHA-256 of the bytes that define
+    identity) and ``_text`` (the JSON to decode).  De-duplication is on the
+    digest, so the shuffle moves a 32-byte key and the decoded fields, never
+    the payload; a digest collision between different orders is not a
+    practical concern.  In batch, identical texts decode identically and a
+    ``distinct()`` is a plain hash aggregate; on a stream the seen digests
+    are kept in the state store, so a copy arriving in a later micro-batch
+    is dropped too.
+    """
+    decoded = decode_orders(texts.select("_digest", "_text"), "_text", ["_digest"])
+    timed = decoded.where(F.col("timestamp").isNotNull()).select("_digest", *ORDER_FIELDS_FOR_TOTALS)
+    kept = timed.dropDuplicates(["_digest"]) if timed.isStreaming else timed.distinct()
+    return order_totals(kept, grain=grain, keep_exact=keep_exact)

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import is_blank, message_text, strip_line
-from ordertally.functions.decode import decode_orders
 from ordertally.functions.keys import row_key
-from ordertally.operators.totals import MINUTE, SECOND, order_totals, weighted_revenue
+from ordertally.operators.totals import (
+    MINUTE, SECOND, order_totals, totals_of_distinct_texts, weighted_revenue,
+)
 from ordertally.plans.decode_sql import ARCHIVE_TEXT_SQL, DECODED_MESSAGES_SQL, json_order_decode_sql
 from ordertally.schema import MESSAGE_ID
 from ordertally.sources.messages import decoded_messages, distinct_messages
@@ -49,26 +50,11 @@ def order_totals_with_delimited_key(spark: SparkSession, tables_dir: str) -> Dat
     return order_totals(timed_orders(spark, tables_dir), grain=SECOND, key="delimited")
 
 
-def _digest_deduplicated_totals(texts: DataFrame) -> DataFrame:
-    """Totals where identical texts count once.
-
-    Texts are de-duplicated on their SHA-256 digest: the shuffle moves a
-    32-byte key and the decoded fields, never the payload itself.  A digest
-    collision between different orders is not a practical concern.
-    """
-    digested = texts.select(F.sha2(F.col("_text").cast("binary"), 256).alias("_digest"), "_text")
-    decoded = decode_orders(digested, "_text", ["_digest"])
-    timed = decoded.where(F.col("timestamp").isNotNull()).select("_digest", *TOTAL_FIELDS)
-    # Identical texts decode identically, so a batch distinct() is a plain hash
-    # aggregate; a stream keeps the seen digests in its state store.
-    kept = timed.dropDuplicates(["_digest"]) if timed.isStreaming else timed.distinct()
-    return order_totals(kept, grain=SECOND)
-
-
 def order_totals_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second totals where a message sent again byte for byte counts once."""
     msgs = read_table(spark, tables_dir, "order_messages")
-    return _digest_deduplicated_totals(msgs.select(message_text(F.col("value")).alias("_text")))
+    return totals_of_distinct_texts(msgs.select(F.sha2(F.col("value"), 256).alias("_digest"),
+                                                message_text(F.col("value")).alias("_text")))
 
 
 def unified_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +69,9 @@ def unified_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     msg_text = msgs.select(strip_line(message_text(F.col("value"))).alias("_text"))
     line_text = (lines.where(~is_blank(F.col("line")))
                  .select(strip_line(F.col("line")).alias("_text")))
-    return _digest_deduplicated_totals(msg_text.unionByName(line_text))
+    texts = msg_text.unionByName(line_text)
+    return totals_of_distinct_texts(
+        texts.select(F.sha2(F.col("_text").cast("binary"), 256).alias("_digest"), "_text"))
 
 
 def minute_revenue_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:

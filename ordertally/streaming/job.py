@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertally.functions.decode import decode_orders, is_blank, strip_line
-from ordertally.operators.totals import MINUTE, SECOND, order_totals
+from ordertally.functions.decode import decode_orders, is_blank, message_text, strip_line
+from ordertally.operators.totals import MINUTE, SECOND, order_totals, totals_of_distinct_texts
 from ordertally.schema import MESSAGE_ID
-from ordertally.sources.messages import decoded_messages, kafka_source, replay_source
+from ordertally.sources.messages import (
+    decoded_messages, distinct_messages, envelope_as_text, kafka_source, replay_source,
+)
 
 TOTAL_FIELDS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
 
@@ -70,6 +72,61 @@ def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True
     return order_totals(orders, grain=grain, keep_exact=True)
 
 
+def deduplicated_running_totals(messages: DataFrame, grain: str = SECOND) -> DataFrame:
+    """Running totals where a value sent again byte for byte counts once.
+
+    Producer retries re-send identical bytes at a later offset; the SHA-256
+    digests of the values seen so far are kept in the state store, so a copy
+    is dropped in whatever micro-batch it arrives.  Different values that
+    share an order id still count separately.
+    """
+    texts = messages.select(F.sha2(F.col("value"), 256).alias("_digest"),
+                            message_text(F.col("value")).alias("_text"))
+    return totals_of_distinct_texts(texts, grain=grain, keep_exact=True)
+
+
+def minute_window_files(messages: DataFrame, delay: str = "2 minutes",
+                        max_ahead: str | None = "1 hour") -> DataFrame:
+    """Closed one-minute windows of order totals, for an append-mode file sink.
+
+    With a watermark of ``delay`` each window is written once, when the
+    watermark passes its end; orders arriving after that are dropped (and
+    counted in the query progress as ``numRowsDroppedByWatermark``).  Orders
+    stamped more than ``max_ahead`` after their arrival are set aside first,
+    so a clock error cannot push the watermark into the future.
+    """
+    totals = running_totals(messages, grain=MINUTE, watermark=delay, max_ahead=max_ahead)
+    return totals.drop("exact_expenditure")
+
+
+def start_minute_files(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
+                       delay: str = "2 minutes", max_ahead: str | None = "1 hour",
+                       available_now: bool = False, processing_time: str | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Append closed minute windows to Parquet files under ``path``.
+
+    The file sink's own log (``path/_spark_metadata``) makes each batch's
+    files visible atomically and exactly once; read the table back with
+    ``spark.read.parquet(path)``.
+    """
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required")
+    writer = (minute_window_files(messages, delay, max_ahead).writeStream
+              .outputMode("append").format("parquet")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def archive_line_stream(lines: DataFrame) -> DataFrame:
     """Decoded, timed orders of archived text lines (``value`` column of a text source)."""
     base = lines.where(~is_blank(F.col("value"))).select(strip_line(F.col("value")).alias("_text"))
@@ -115,6 +172,20 @@ def open_source(spark: SparkSession, profile: JobProfile) -> DataFrame:
     raise ValueError(f"unknown source {profile.source!r}")
 
 
+def topic_stream(spark: SparkSession, profile: JobProfile) -> DataFrame:
+    """Messages of the subscribed topics, each message once, key and value as text.
+
+    Kafka subscribes to ``profile.topics`` itself; a replay folder is
+    filtered to them.  ``profile.max_per_trigger`` caps messages (Kafka) or
+    files (replay) per micro-batch; the checkpoint resumes after the last
+    committed offsets.
+    """
+    messages = open_source(spark, profile)
+    if profile.source == "files":
+        messages = messages.where(F.col("topic").isin(profile.topics))
+    return envelope_as_text(distinct_messages(messages, streaming_dedup=profile.dedupe))
+
+
 def start_stream(spark: SparkSession, frame: DataFrame, sink: Callable[[DataFrame, int], None],
                  checkpoint: str, output_mode: str = "update", available_now: bool = False,
                  processing_time: str | None = None, state_partitions: int | None = None,
