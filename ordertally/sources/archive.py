@@ -7,7 +7,7 @@ the object are ignored; lines are independent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_orders, is_blank, strip_line
@@ -30,13 +30,34 @@ def decoded_archive_lines(lines: DataFrame, include_blank: bool = False) -> Data
     return decode_orders(base, "_text", ["path", "line_no", "blank"])
 
 
-def read_archive_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Read archived ``*.jsonl`` files as ``(path, line)`` rows.
+def read_archive_files(spark: SparkSession, folder: str, glob: str = "*.jsonl",
+                       relative: bool = True) -> DataFrame:
+    """Read archived JSON-lines files as ``(path, line_no, line)`` rows.
 
-    Large files are split across tasks by Spark's text reader; a line never
-    spans two rows.  Line numbers are not needed for totals and are not
-    produced here.
+    Files are listed recursively under ``folder``; large files are split
+    across tasks by the text reader (lines are split on ``\n`` only, so a
+    trailing carriage return stays part of its line; the reader drops a
+    byte-order mark at the very start of a file, which decoding ignores
+    anyway).  Line numbers are
+    1-based per file and computed without moving a file into one task: each
+    file split counts its lines, a running sum over the file's (few) splits
+    gives each split's first line number, and a row adds its position within
+    the split.  With ``relative`` the path is given relative to ``folder``.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    df = reader.text(folder)
-    return df.select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+           .option("lineSep", "\n").text(folder))
+    rows = raw.select(F.input_file_name().alias("_file"),
+                      F.input_file_block_start().alias("_block"),
+                      F.monotonically_increasing_id().alias("_row_id"),
+                      F.col("value").alias("line"))
+    blocks = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"),
+                                                  F.min("_row_id").alias("_first_id"))
+    in_file = Window.partitionBy("_file").orderBy("_block")
+    blocks = blocks.withColumn("_offset", F.sum("_lines").over(in_file) - F.col("_lines"))
+    numbered = rows.join(blocks, ["_file", "_block"])
+    path = F.col("_file")
+    if relative:
+        path = F.regexp_extract("_file", r"\Q" + folder.rstrip("/") + r"\E/(.*)$", 1)
+    return numbered.select(path.alias("path"),
+                           (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).alias("line_no"),
+                           "line")

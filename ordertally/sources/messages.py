@@ -99,3 +99,19 @@ def replay_source(spark: SparkSession, folder: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def quarantined_messages(messages: DataFrame) -> DataFrame:
+    """Messages that yield no timed order, with their raw text and a reason.
+
+    ``reason`` is ``malformed`` when the value is not a clean order, else
+    ``untimed`` (no event time).  Works on a batch or a stream; only the bad
+    messages are de-duplicated, so a stream keeps little state for it.
+    """
+    decoded = decoded_messages(messages, extra=["value"], distinct=False)
+    bad = distinct_messages(decoded.where(F.col("malformed") | F.col("timestamp").isNull()))
+    return bad.select(
+        "topic", "partition", "offset", "append_time",
+        message_text(F.col("value")).alias("value"),
+        F.when(F.col("malformed"), "malformed").otherwise("untimed").alias("reason"),
+    )

@@ -35,7 +35,8 @@ from ordertally.functions.decode import decode_orders, is_blank, message_text, s
 from ordertally.operators.totals import MINUTE, SECOND, order_totals, totals_of_distinct_texts
 from ordertally.schema import MESSAGE_ID
 from ordertally.sources.messages import (
-    decoded_messages, distinct_messages, envelope_as_text, kafka_source, replay_source,
+    decoded_messages, distinct_messages, envelope_as_text, kafka_source, quarantined_messages,
+    replay_source,
 )
 
 TOTAL_FIELDS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
@@ -127,6 +128,24 @@ def start_minute_files(spark: SparkSession, messages: DataFrame, path: str, chec
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def start_quarantine(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
+                     available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Append every message that yields no timed order to a Parquet table.
+
+    Run beside the totals job on the same source: rows carry the message
+    id, append time, raw text and reason (``malformed`` or ``untimed``).
+    """
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required")
+    writer = (quarantined_messages(messages).writeStream.outputMode("append").format("parquet")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def archive_line_stream(lines: DataFrame) -> DataFrame:
     """Decoded, timed orders of archived text lines (``value`` column of a text source)."""
     base = lines.where(~is_blank(F.col("value"))).select(strip_line(F.col("value")).alias("_text"))
