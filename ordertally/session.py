@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 # them through ``extra``.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Plan many shuffle partitions and let adaptive execution coalesce them
+    # to ~128 MB each, and split skewed join partitions at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state on local disk through RocksDB, checkpointed as
+    # changelogs so a commit uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

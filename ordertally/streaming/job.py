@@ -171,13 +171,21 @@ class JobProfile:
     topics: list[str] = field(default_factory=lambda: ["shop-orders", "shop-orders-replay"])
     max_per_trigger: int | None = None
     grain: str = SECOND
-    dedupe: bool = True
+    # De-duplicate message ids: None means yes for file replays (archived
+    # copies can repeat a message) and no for Kafka, which never delivers an
+    # offset twice within a query - that saves one state row per message.
+    dedupe: bool | None = None
     available_now: bool = False
     processing_time: str | None = None
     state_partitions: int | None = None
     query_name: str | None = None
 
 
+def dedupe_ids(profile: JobProfile) -> bool:
+    """Whether the job keeps seen message ids in state (see ``JobProfile.dedupe``)."""
+    return profile.source != "kafka" if profile.dedupe is None else profile.dedupe
+
+
 def open_source(spark: SparkSession, profile: JobProfile) -> DataFrame:
     if profile.source == "kafka":
         if not profile.bootstrap_servers:
@@ -202,7 +210,7 @@ def topic_stream(spark: SparkSession, profile: JobProfile) -> DataFrame:
     messages = open_source(spark, profile)
     if profile.source == "files":
         messages = messages.where(F.col("topic").isin(profile.topics))
-    return envelope_as_text(distinct_messages(messages, streaming_dedup=profile.dedupe))
+    return envelope_as_text(distinct_messages(messages, streaming_dedup=dedupe_ids(profile)))
 
 
 def start_stream(spark: SparkSession, frame: DataFrame, sink: Callable[[DataFrame, int], None],
@@ -236,7 +244,7 @@ def start_stream(spark: SparkSession, frame: DataFrame, sink: Callable[[DataFram
 def start_order_job(spark: SparkSession, profile: JobProfile) -> StreamingQuery:
     """Start the order job described by ``profile``."""
     messages = open_source(spark, profile)
-    totals = running_totals(messages, grain=profile.grain, dedupe=profile.dedupe)
+    totals = running_totals(messages, grain=profile.grain, dedupe=dedupe_ids(profile))
     return start_stream(spark, totals, profile.sink, profile.checkpoint,
                         available_now=profile.available_now,
                         processing_time=profile.processing_time,
