@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ordertally.functions.decode import encode_orders
 from ordertally.operators.store import storable, totals_to_store_rows, upsert_snapshot
 from ordertally.operators.totals import MINUTE, SECOND, order_totals
-from ordertally.plans.decode_sql import DECODED_ARCHIVE_LINES_SQL, json_order_decode_sql
+from ordertally.plans.decode_sql import DECODED_ARCHIVE_LINES_SQL
 from ordertally.plans.totals import DUCK_ROWKEY
-from ordertally.schema import ORDER_FIELDS, STORE_COLUMNS
+from ordertally.schema import ORDER_FIELDS
 from ordertally.sources.archive import decoded_archive_lines
 from ordertally.sources.tables import read_table
 

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from ordertally.plans.totals import order_totals_per_second
 
-_HOUR = 3600
-
-
 def region_demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 14) -> DataFrame:
     """Per region and hour: items sold, and the forecast for the following hour.
 
