@@ -115,3 +115,14 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
         message_text(F.col("value")).alias("value"),
         F.when(F.col("malformed"), "malformed").otherwise("untimed").alias("reason"),
     )
+
+
+def write_decoded_messages(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Decode once: write every distinct message, decoded, as Parquet partitioned
+    by append date.
+
+    Reports that read this table skip JSON parsing and the de-duplication
+    shuffle; the partition column lets a date filter prune whole folders.
+    """
+    decoded = decoded_messages(messages).withColumn("append_date", F.to_date("append_time"))
+    decoded.write.mode(mode).partitionBy("append_date").parquet(path)

@@ -20,8 +20,13 @@ def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFram
     own), else round-robin.  On large inputs the scan already has enough
     splits and nothing is added to the plan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 

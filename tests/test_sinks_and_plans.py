@@ -43,6 +43,28 @@ def test_flagship_plan_parses_once_and_stays_in_the_jvm(spark, sf001):
     assert "SortAggregate" not in plan
 
 
+def test_flagship_combines_groups_before_the_group_shuffle(spark, sf001):
+    """A hot group is summed on the map side: partial aggregates feed the
+    exchange on the group key, so no task receives a group's raw rows."""
+    plan = _plan(totals.order_totals_per_second(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    lines = tree.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    top_exchange = exchanges[0]
+    assert "HashAggregate" in lines[top_exchange + 1]             # the partial aggregate below it
+    assert "partial_sum(price" in plan and "partial_count(orderid" in plan
+
+
+def test_decoded_messages_written_once_read_many(spark, odd, scratch):
+    from ordertally.sources.messages import decoded_messages, write_decoded_messages
+    msgs = spark.read.parquet(f"{odd}/order_messages.parquet")
+    write_decoded_messages(msgs, f"{scratch}/decoded")
+    back = spark.read.parquet(f"{scratch}/decoded").drop("append_date")
+    direct = decoded_messages(msgs)
+    assert back.exceptAll(direct.select(*back.columns)).count() == 0
+    assert direct.select(*back.columns).exceptAll(back).count() == 0
+
+
 def test_lookups_push_filters_into_the_scan(spark, sf001):
     plan = _plan(store.store_lookup_by_shop_time(spark, sf001))
     assert "PushedFilters" in plan and "EqualTo(shopid,52999)" in plan
