@@ -1,27 +1,23 @@
 """Next-hour demand per region, from the per-second totals.
 
 For capacity and stock planning: per region the per-second totals are
-rolled up to hours (missing hours count zero), and each hour's forecast of
-the *next* hour blends a weighted moving average of the last three hours
-with the same hour one day earlier (daily seasonality) when that is known:
-
-    forecast(h+1) = 0.5 * wma3(h) + 0.5 * items(h+1-24h)   if the day-ago hour exists
-                  = wma3(h)                                otherwise,
-    wma3(h) = (3 * items(h) + 2 * items(h-1) + items(h-2)) / 6  (over the hours present)
-
-Each row also carries the actual next-hour value (NULL for the last hour)
-and the absolute error, so the forecast can be judged on history.  Windows
-are partitioned by region over hourly rows - a few thousand rows per region
-whatever the order volume.
+rolled up to hours (missing hours count zero), and each hour carries a
+forecast of the *next* hour that blends a weighted moving average of the
+last three hours with the same hour one day earlier (see
+:mod:`ordertally.operators.forecast`).  Each row also carries the actual
+next-hour value (NULL for the last hour) and the absolute error, so the
+forecast can be judged on history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.operators.forecast import dense_hourly, next_hour_forecast
 from ordertally.plans.totals import order_totals_per_second
 
+
 def region_demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 14) -> DataFrame:
     """Per region and hour: items sold, and the forecast for the following hour.
 
@@ -33,26 +29,5 @@ def region_demand_forecast(spark: SparkSession, tables_dir: str, history_days: i
               .where(F.col("region").isNotNull() & (F.col("timestamp") <= F.current_timestamp())))
     hourly = (totals.groupBy("region", F.date_trunc("hour", "timestamp").alias("hour"))
               .agg(F.coalesce(F.sum("total_items_sold"), F.lit(0)).alias("items_sold")))
-    # Dense hours per region between its first and last observed hour.
-    span = (hourly.groupBy("region").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-            .withColumn("first", F.greatest("first", F.col("last") - F.expr(f"INTERVAL {history_days} DAYS"))))
-    dense = span.select("region", F.explode(
-        F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    series = (dense.join(hourly, ["region", "hour"], "left")
-              .where(F.col("hour").isNotNull())
-              .select("region", "hour", F.coalesce("items_sold", F.lit(0)).alias("items_sold")))
-    w = Window.partitionBy("region").orderBy("hour")
-    lag1 = F.lag("items_sold", 1).over(w)
-    lag2 = F.lag("items_sold", 2).over(w)
-    weights = F.lit(3) + F.when(lag1.isNotNull(), 2).otherwise(0) + F.when(lag2.isNotNull(), 1).otherwise(0)
-    wma = ((F.lit(3) * F.col("items_sold") + F.coalesce(lag1 * 2, F.lit(0))
-            + F.coalesce(lag2, F.lit(0))) / weights)
-    day_ago_next = F.lag("items_sold", 23).over(w)
-    forecast = F.when(day_ago_next.isNotNull(), 0.5 * wma + 0.5 * day_ago_next).otherwise(wma)
-    actual_next = F.lead("items_sold", 1).over(w)
-    out = series.select(
-        "region", "hour", F.col("items_sold").cast("bigint").alias("items_sold"),
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
-        forecast.cast("double").alias("forecast_items_sold"),
-        actual_next.cast("bigint").alias("actual_items_sold"))
-    return out.withColumn("abs_error", F.abs(F.col("forecast_items_sold") - F.col("actual_items_sold")))
+    return next_hour_forecast(dense_hourly(hourly, "region", "items_sold", history_days),
+                              "region", "items_sold")
