@@ -109,8 +109,13 @@ def test_folder_sink_replaces_a_retried_batch_and_hides_uncommitted(spark, scrat
     sink(_totals_rows(spark, 1, ts), 1)
     assert read_batches(spark, f"{scratch}/t").count() == 3
     # A folder written without its commit record is not visible.
-    _totals_rows(spark, 5, ts).write.parquet(f"{scratch}/t/data/batch_id=2")
+    _totals_rows(spark, 5, ts).withColumn("_attempt", F.lit(7)).write.parquet(f"{scratch}/t/data/batch_id=2")
     assert read_batches(spark, f"{scratch}/t").count() == 3
+    # Nor is a retry that has rewritten batch 1's data but not yet its commit.
+    (_totals_rows(spark, 4, ts).withColumn("_attempt", F.lit(8))
+     .write.mode("overwrite").parquet(f"{scratch}/t/data/batch_id=1"))
+    assert read_batches(spark, f"{scratch}/t").count() == 2
+    sink(_totals_rows(spark, 1, ts), 1)            # the retry completes
     snap = read_snapshot(spark, f"{scratch}/t")
     assert {r["rowkey"]: r["batch_id"] for r in snap.collect()} == {"k0": 1, "k1": 0}
     with pytest.raises(ValueError):
