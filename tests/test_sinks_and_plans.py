@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import os
 import re
 
 import pytest
@@ -173,3 +174,14 @@ def test_generators_hold_their_properties(spark):
     # Same output whatever the partitioning.
     again = generate_orders(spark, cat.repartition(7), rows=20000, seed=3, items=3000)
     assert orders.exceptAll(again).count() == 0
+
+
+def test_shards_are_written_one_folder_each(spark, odd, scratch):
+    sharded = store.shard_serving_table(spark, odd)
+    store.write_shards(sharded, f"{scratch}/shards")
+    folders = sorted(d for d in os.listdir(f"{scratch}/shards") if d.startswith("shard="))
+    assert 1 < len(folders) <= 16
+    back = spark.read.parquet(f"{scratch}/shards")
+    assert back.count() == sharded.count()
+    one = back.where("shard = 3").select("rowkey").distinct()
+    assert one.join(sharded.where("shard <> 3"), "rowkey").count() == 0
