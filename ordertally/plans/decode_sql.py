@@ -2,7 +2,7 @@
 
 The statements restate the decoding rules of ``ordertally.functions.decode``
 independently of Spark: JSON shape, per-field token types and ranges, and
-the ``malformed`` flag.  Other reference statements build on these as
+the ``malformed`` flag.  The other test statements build on these as
 subqueries.
 """
 
