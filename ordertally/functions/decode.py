@@ -48,6 +48,15 @@ def is_blank(text: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "").rlike(r"^\s*$")
 
 
+# A timestamp token that needs a second look: text (must be ISO-8601 with a
+# zone) or an integer of 13+ digits (may not fit a timestamp in microseconds).
+_TS_SUSPECT = r'"timestamp"\s*:\s*(?:"|-?[0-9]{13})'
+# ISO-8601 date and time with a zone, as accepted for event times.
+_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# Largest whole number of seconds whose microseconds fit a 64-bit integer.
+_MAX_SECONDS = 9223372036854
+
+
 def decode_orders(df: DataFrame, text: str | Column = "value",
                   keep: list[str] | None = None) -> DataFrame:
     """Parse the JSON order in ``text`` into the seven typed order columns.
@@ -62,13 +71,23 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     parsed = F.from_json(text_col, ORDER_PARSE_SCHEMA, _PARSE_OPTIONS)
     # inline(array(struct)) keeps the struct as one evaluated row; a NULL
     # struct (NULL or empty text) becomes a row of NULLs.
-    exploded = df.select(*keep, F.inline_outer(F.array(parsed)))
+    exploded = df.select(*keep, text_col.alias("_src"), F.inline_outer(F.array(parsed)))
+    suspect = F.col("timestamp").isNotNull() & F.col("_src").rlike(_TS_SUSPECT)
+    raw = F.get_json_object(F.col("_src"), "$.timestamp")
+    seconds = F.expr("try_cast(get_json_object(_src, '$.timestamp') AS DECIMAL(38,0))")
+    rejected = (F.when(~suspect, F.lit(False))
+                .when(raw.rlike(_ISO_WITH_ZONE), F.lit(False))
+                .when(raw.rlike(r"^-?[0-9]+$"), F.abs(seconds) > F.lit(_MAX_SECONDS))
+                .otherwise(F.lit(True)))
+    checked = exploded.withColumn("_ts_rejected", F.coalesce(rejected, F.lit(False)))
     price = F.expr("try_cast(price AS DECIMAL(12,2))")
     bad_price = F.col("price").isNotNull() & price.isNull()
-    malformed = F.col(CORRUPT_COLUMN).isNotNull() | bad_price
-    out = exploded.select(
+    malformed = F.col(CORRUPT_COLUMN).isNotNull() | bad_price | F.col("_ts_rejected")
+    timestamp = F.when(F.col("_ts_rejected"), F.lit(None).cast("timestamp")).otherwise(F.col("timestamp"))
+    out = checked.select(
         *keep,
-        *[price.alias("price") if f == "price" else F.col(f) for f in ORDER_FIELDS],
+        *[price.alias("price") if f == "price" else
+          timestamp.alias("timestamp") if f == "timestamp" else F.col(f) for f in ORDER_FIELDS],
         F.coalesce(malformed, F.lit(False)).alias("malformed"),
     )
     return out

@@ -12,7 +12,7 @@ _INT_FIELD = """CASE WHEN ty_{f} IN ('UBIGINT', 'BIGINT')
                  AND TRY_CAST(s_{f} AS HUGEINT) BETWEEN {lo} AND {hi}
             THEN CAST(s_{f} AS {t}) END"""
 
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
 def json_order_decode_sql(source: str, keep: list[str]) -> str:
@@ -32,9 +32,7 @@ def json_order_decode_sql(source: str, keep: list[str]) -> str:
                    AND TRY_CAST(s_timestamp AS HUGEINT) BETWEEN -9223372036854 AND 9223372036854
               THEN make_timestamp(CAST(s_timestamp AS BIGINT) * 1000000)
               WHEN ty_timestamp = 'VARCHAR' AND regexp_matches(s_timestamp, '{_ISO_TS}')
-              THEN make_timestamp(epoch_us(CAST(
-                   CASE WHEN regexp_matches(s_timestamp, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN s_timestamp
-                        ELSE s_timestamp || 'Z' END AS TIMESTAMPTZ)))
+              THEN make_timestamp(epoch_us(CAST(s_timestamp AS TIMESTAMPTZ)))
          END"""
     price = """CASE WHEN ty_price IN ('UBIGINT', 'BIGINT', 'DOUBLE')
               THEN TRY_CAST(round(TRY_CAST(s_price AS DECIMAL(38, 9)), 2) AS DECIMAL(12, 2)) END"""

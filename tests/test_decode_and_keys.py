@@ -128,3 +128,22 @@ def test_reference_decode_sql_is_self_consistent():
     sql = json_order_decode_sql("SELECT 1 AS k, '{}' AS t", ["k"])
     import duckdb
     assert duckdb.sql(sql).fetchall() == [(1, None, None, None, None, None, None, None, False)]
+
+
+def test_timestamp_tokens_the_rules_reject(spark):
+    # Made-up messages for the test: timestamp tokens in layouts that are not accepted.
+    values = [
+        '{"timestamp": "2024-05-06 10:11:12", "itemid": 1}',          # no T, no zone
+        '{"timestamp": "2024-05-06T10:11:12", "itemid": 1}',          # no zone
+        '{"timestamp": 9223372036855, "itemid": 1}',                  # microseconds overflow
+        '{"timestamp": -9300000000000000000, "itemid": 1}',
+        '{"timestamp": "2024-05-06T10:11:12.5+02:00", "itemid": 1}',  # accepted
+        '{"timestamp":9223372036854,"itemid":1}',                     # largest accepted
+        '{"note": "\\"timestamp\\": \\"x\\"", "timestamp": 1714990272}',  # key text inside a string
+    ]
+    r = _decode(spark, values)
+    for i in range(4):
+        assert r[i]["ts"] is None and r[i]["malformed"] and r[i]["itemid"] == 1, i
+    assert r[4]["ts"] == 1714983072 and not r[4]["malformed"]       # 08:11:12.5 UTC
+    assert r[5]["ts"] == 9223372036854 and not r[5]["malformed"]
+    assert r[6]["ts"] == 1714990272 and not r[6]["malformed"]
