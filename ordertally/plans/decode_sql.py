@@ -84,9 +84,9 @@ DECODED_MESSAGES_SQL = json_order_decode_sql(
 # Non-blank archived lines, decoded (BOM and surrounding white space removed).
 ARCHIVE_TEXT_SQL = r"""
 SELECT path, line_no,
-       regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '^\s+|\s+$', '', 'g') AS t
+       regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS t
 FROM archive_lines
-WHERE NOT regexp_matches(regexp_replace(line, '^' || chr(65279), ''), '^\s*$')
+WHERE NOT regexp_matches(regexp_replace(line, '^' || chr(65279), ''), '^[ \t\n\x0B\f\r]*$')
 """
 
 DECODED_ARCHIVE_LINES_SQL = json_order_decode_sql(ARCHIVE_TEXT_SQL, ["path", "line_no"])

@@ -271,7 +271,7 @@ ORDER_TOTALS_DEDUPLICATED_SQL = _totals_over_texts_sql(
 
 UNIFIED_ORDER_TOTALS_SQL = _totals_over_texts_sql(rf"""
 SELECT DISTINCT t, 1 AS k FROM (
-  SELECT regexp_replace(regexp_replace(decode(value), '^' || chr(65279), ''), '^\s+|\s+$', '', 'g') AS t
+  SELECT regexp_replace(regexp_replace(decode(value), '^' || chr(65279), ''), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS t
   FROM order_messages
   UNION ALL
   SELECT t FROM ({ARCHIVE_TEXT_SQL}) AS a
