@@ -139,10 +139,12 @@ def item_minute_series(spark: SparkSession, tables_dir: str, itemid: int = 41732
     minutes = (hi - lo) // 60
     orders = timed_orders(spark, tables_dir)
     sel = orders.where((F.col("itemid") == itemid) & F.col("region").isin(regions)
+                       & F.col("orderid").isNotNull()
                        & (F.col("timestamp") >= F.timestamp_seconds(F.lit(lo)))
                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(hi))))
+    # The series counts orders with an id, and the items of those orders.
     counts = (sel.groupBy("region", F.date_trunc("minute", "timestamp").alias("minute"))
-              .agg(F.count("orderid").alias("orders"),
+              .agg(F.count(F.lit(1)).alias("orders"),
                    F.coalesce(F.sum("count"), F.lit(0)).alias("items_sold")))
     region_array = F.array(*[F.lit(r) for r in regions])
     grid = spark.range(len(regions) * minutes).select(
@@ -325,7 +327,7 @@ c AS (
   SELECT region, date_trunc('minute', "timestamp") AS minute, count(orderid) AS orders,
          CAST(coalesce(sum("count"), 0) AS BIGINT) AS items_sold
   FROM ({TIMED_ORDERS_SQL}) AS o
-  WHERE itemid = 417321
+  WHERE itemid = 417321 AND orderid IS NOT NULL
   GROUP BY ALL
 )
 SELECT g.region, g.minute, coalesce(c.orders, 0) AS orders, coalesce(c.items_sold, 0) AS items_sold
