@@ -185,3 +185,51 @@ def test_shards_are_written_one_folder_each(spark, odd, scratch):
     assert back.count() == sharded.count()
     one = back.where("shard = 3").select("rowkey").distinct()
     assert one.join(sharded.where("shard <> 3"), "rowkey").count() == 0
+
+
+class _FakeConnection:
+    """Stands in for a DB-API connection; records what the sink does (made up for the test)."""
+
+    def __init__(self, log):
+        self.log = log
+
+    def cursor(self):
+        log = self.log
+
+        class _Cursor:
+            def execute(self, statement):
+                log.append(("execute", statement))
+        return _Cursor()
+
+    def commit(self):
+        self.log.append(("commit",))
+
+    def close(self):
+        self.log.append(("close",))
+
+
+def test_jdbc_sink_stages_then_merges_once(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    from ordertally.streaming.sinks import JdbcUpsertSink
+    staged = {}
+
+    def fake_jdbc(writer, url, table, mode=None, properties=None):
+        staged["table"], staged["mode"] = table, mode
+        staged["rows"] = writer._df.collect()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    log = []
+    sink = JdbcUpsertSink(url="jdbc:example://db/serving", table="agg_order",
+                          connect=lambda: _FakeConnection(log))
+    ts = dt.datetime(2024, 1, 1)
+    rows = _totals_rows(spark, 2, ts).unionByName(
+        _totals_rows(spark, 1, ts).withColumn("rowkey", F.lit(None).cast("string")))
+    rows = rows.unionByName(_totals_rows(spark, 1, ts).withColumn("total_orders", F.lit(5)))  # shares key k0
+    sink(rows, 0)
+    assert staged["table"] == "agg_order_staging" and staged["mode"] == "overwrite"
+    keys = sorted(r["rowkey"] for r in staged["rows"])
+    assert keys == ["k0", "k1"]                                   # one row per key, none without
+    assert [r for r in staged["rows"] if r["rowkey"] == "k0"][0]["total_orders"] == 5
+    assert [entry[0] for entry in log] == ["execute", "commit", "close"]
+    assert log[0][1].startswith('MERGE INTO "agg_order" AS dst USING "agg_order_staging" AS src')
+    assert (sink.metrics[0].written, sink.metrics[0].null_key) == (4, 1)
