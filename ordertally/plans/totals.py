@@ -40,6 +40,22 @@ def order_totals_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_totals(timed_orders(spark, tables_dir), grain=SECOND)
 
 
+def order_totals_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship totals for export, with every time as 64-bit epoch seconds.
+
+    The same rows as the flagship; only the three time columns become BIGINT
+    seconds.  Event times read from millisecond values lie tens of thousands
+    of years ahead, beyond what many clients' date types hold (Python's
+    ``datetime`` ends at year 9999), so exports carry plain numbers.
+    """
+    t = order_totals_per_second(spark, tables_dir)
+    return t.select(
+        "region", "shopid", "itemid", F.unix_seconds("timestamp").alias("timestamp"),
+        "total_expenditure", "total_items_sold", "total_orders",
+        F.unix_seconds("min_processing_time").alias("min_processing_time"),
+        F.unix_seconds("max_processing_time").alias("max_processing_time"), "rowkey")
+
+
 def order_totals_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute rollup keyed by the epoch-aligned minute start."""
     return order_totals(timed_orders(spark, tables_dir), grain=MINUTE)
@@ -371,3 +387,9 @@ SELECT region, shopid, itemid, "timestamp", total_orders, total_items_sold, rowk
 FROM ({ORDER_TOTALS_SQL}) AS t
 WHERE rowkey IS NULL OR epoch_us("timestamp") // 1000000 NOT BETWEEN -2147483648 AND 2147483647
 """
+
+ORDER_TOTALS_EXPORT_SQL = f"""
+SELECT region, shopid, itemid, epoch_us("timestamp") // 1000000 AS "timestamp",
+       total_expenditure, total_items_sold, total_orders, rowkey
+FROM ({ORDER_TOTALS_SQL}) AS t
+"""
