@@ -42,3 +42,16 @@ def test_command_line_help():
     with pytest.raises(SystemExit) as exit_info:
         main(["--help"])
     assert exit_info.value.code == 0
+
+
+def test_report_command_line(spark, odd, scratch, capsys):
+    from ordertally.report import REPORTS, main as report_main, run_report
+    report_main(["--list"])
+    listed = capsys.readouterr().out
+    assert "order_totals" in listed and len(listed.splitlines()) == len(REPORTS)
+    run_report(spark, "partition_offset_audit", odd, f"{scratch}/audit")
+    assert spark.read.parquet(f"{scratch}/audit").count() > 0
+    with pytest.raises(Exception):
+        run_report(spark, "partition_offset_audit", odd, f"{scratch}/audit")   # never overwrites
+    with pytest.raises(ValueError):
+        run_report(spark, "no_such_report", odd, f"{scratch}/x")
