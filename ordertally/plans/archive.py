@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import encode_orders
+from ordertally.functions.time_buckets import utc_date
 from ordertally.operators.store import storable, totals_to_store_rows, upsert_snapshot
 from ordertally.operators.totals import MINUTE, SECOND, order_totals
 from ordertally.plans.decode_sql import DECODED_ARCHIVE_LINES_SQL
@@ -104,13 +105,13 @@ def store_vs_archive_diff(spark: SparkSession, tables_dir: str, day: str = "2024
     """
     computed = (order_totals(decoded_archive_lines(lines(spark, tables_dir)),
                              grain=SECOND, keep_exact=True)
-                .where(F.col("rowkey").isNotNull() & (F.to_date("timestamp") == F.lit(day)))
+                .where(F.col("rowkey").isNotNull() & (utc_date(F.col("timestamp")) == F.lit(day).cast("date")))
                 .select("rowkey",
                         F.col("total_orders").alias("computed_orders"),
                         F.col("total_items_sold").alias("computed_items"),
                         F.round("exact_expenditure", 0).cast("bigint").alias("computed_expenditure")))
     stored = (read_table(spark, tables_dir, "served_totals")
-              .where(F.to_date(F.timestamp_seconds("timestamp")) == F.lit(day))
+              .where(utc_date(F.timestamp_seconds("timestamp")) == F.lit(day).cast("date"))
               .select("rowkey",
                       F.col("total_orders").cast("bigint").alias("stored_orders"),
                       F.col("total_items_sold").cast("bigint").alias("stored_items"),

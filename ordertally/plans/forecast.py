@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.functions.time_buckets import utc_hour
 from ordertally.operators.forecast import dense_hourly, next_hour_forecast
 from ordertally.plans.totals import order_totals_per_second
 
@@ -27,7 +28,7 @@ def region_demand_forecast(spark: SparkSession, tables_dir: str, history_days: i
     """
     totals = (order_totals_per_second(spark, tables_dir)
               .where(F.col("region").isNotNull() & (F.col("timestamp") <= F.current_timestamp())))
-    hourly = (totals.groupBy("region", F.date_trunc("hour", "timestamp").alias("hour"))
+    hourly = (totals.groupBy("region", utc_hour(F.col("timestamp")).alias("hour"))
               .agg(F.coalesce(F.sum("total_items_sold"), F.lit(0)).alias("items_sold")))
     return next_hour_forecast(dense_hourly(hourly, "region", "items_sold", history_days),
                               "region", "items_sold")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.functions.time_buckets import utc_date, utc_hour
 from ordertally.operators.sketches import heavy_hitters
 from ordertally.plans.totals import TIMED_ORDERS_SQL, timed_orders
 
@@ -66,7 +67,7 @@ def approx_distinct_items_per_region_hour(spark: SparkSession, tables_dir: str,
                                           rsd: float = 0.01) -> DataFrame:
     """Approximate distinct items sold per region and event hour (HyperLogLog++)."""
     orders = timed_orders(spark, tables_dir).where(F.col("itemid").isNotNull())
-    return (orders.groupBy("region", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (orders.groupBy("region", utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct("itemid", rsd).alias("distinct_items")))
 
@@ -75,7 +76,7 @@ def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str, share: float
                               capacity: int = 2000) -> DataFrame:
     """Items taking at least ``share`` of a UTC day's orders, in one bounded-memory pass."""
     orders = (timed_orders(spark, tables_dir).where(F.col("itemid").isNotNull())
-              .select(F.unix_date(F.to_date("timestamp")).alias("day_number"), "itemid"))
+              .select(F.unix_date(utc_date(F.col("timestamp"))).alias("day_number"), "itemid"))
     hits = heavy_hitters(orders, "day_number", "itemid", share=share, capacity=capacity)
     return hits.select(F.date_from_unix_date(F.col("grp").cast("int")).alias("day"),
                        F.col("item").cast("int").alias("itemid"),

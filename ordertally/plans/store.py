@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertally.functions.store_form import to_store_form
+from ordertally.functions.time_buckets import utc_date
 from ordertally.operators.changelog import latest_per_key
 from ordertally.operators.store import lookup, recomputed_rowkey, shard_of, upsert_snapshot
-from ordertally.functions.store_form import to_store_form
 from ordertally.schema import STORE_COLUMNS
 from ordertally.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def store_top_shops_day(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     """The ``k`` shops with the highest stored expenditure per UTC day."""
     s = store(spark, tables_dir).where(F.col("timestamp").isNotNull() & F.col("shopid").isNotNull()
                                        & F.col("total_expenditure").isNotNull())
-    per_shop = (s.groupBy(F.to_date(F.timestamp_seconds("timestamp")).alias("day"), "shopid")
+    per_shop = (s.groupBy(utc_date(F.timestamp_seconds("timestamp")).alias("day"), "shopid")
                 .agg(F.sum("total_expenditure").alias("expenditure")))
     w = Window.partitionBy("day").orderBy(F.desc("expenditure"), F.asc("shopid"))
     ranked = per_shop.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

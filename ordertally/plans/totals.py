@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decode import is_blank, message_text, strip_line
 from ordertally.functions.keys import row_key
+from ordertally.functions.time_buckets import utc_date, utc_hour, utc_minute
 from ordertally.operators.totals import (
     MINUTE, SECOND, order_totals, totals_of_distinct_texts, weighted_revenue,
 )
@@ -98,7 +99,7 @@ def minute_revenue_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard rollup: orders, items sold and expenditure per region and event hour."""
     orders = timed_orders(spark, tables_dir)
-    return (orders.groupBy("region", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (orders.groupBy("region", utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count("orderid").alias("orders"),
                  F.sum("count").alias("items_sold"),
                  F.sum("price").cast("double").alias("expenditure")))
@@ -107,7 +108,7 @@ def hourly_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_shop_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop and UTC day: orders, items sold, expenditure and distinct items."""
     orders = timed_orders(spark, tables_dir)
-    return (orders.groupBy("shopid", F.to_date("timestamp").alias("day"))
+    return (orders.groupBy("shopid", utc_date(F.col("timestamp")).alias("day"))
             .agg(F.count("orderid").alias("orders"),
                  F.sum("count").alias("items_sold"),
                  F.sum("price").cast("double").alias("expenditure"),
@@ -123,7 +124,7 @@ def top_items_per_region_day(spark: SparkSession, tables_dir: str, k: int = 10)
     """
     orders = (timed_orders(spark, tables_dir)
               .where(F.col("region").isNotNull() & F.col("itemid").isNotNull()))
-    per_item = (orders.groupBy("region", F.to_date("timestamp").alias("day"), "itemid")
+    per_item = (orders.groupBy("region", utc_date(F.col("timestamp")).alias("day"), "itemid")
                 .agg(F.sum("count").alias("items_sold"))
                 .where(F.col("items_sold").isNotNull()))
     w = Window.partitionBy("region", "day").orderBy(F.desc("items_sold"), F.asc("itemid"))
@@ -159,7 +160,7 @@ def item_minute_series(spark: SparkSession, tables_dir: str, itemid: int = 41732
                        & (F.col("timestamp") >= F.timestamp_seconds(F.lit(lo)))
                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(hi))))
     # The series counts orders with an id, and the items of those orders.
-    counts = (sel.groupBy("region", F.date_trunc("minute", "timestamp").alias("minute"))
+    counts = (sel.groupBy("region", utc_minute(F.col("timestamp")).alias("minute"))
               .agg(F.count(F.lit(1)).alias("orders"),
                    F.coalesce(F.sum("count"), F.lit(0)).alias("items_sold")))
     region_array = F.array(*[F.lit(r) for r in regions])
@@ -183,7 +184,7 @@ def flash_sale_minutes(spark: SparkSession, tables_dir: str, start: str = "2024-
     sel = orders.where(F.col("itemid").isNotNull() & F.col("orderid").isNotNull()
                        & (F.col("timestamp") >= F.timestamp_seconds(F.lit(lo)))
                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(hi))))
-    per_minute = (sel.groupBy("itemid", F.date_trunc("minute", "timestamp").alias("minute"))
+    per_minute = (sel.groupBy("itemid", utc_minute(F.col("timestamp")).alias("minute"))
                   .agg(F.count(F.lit(1)).alias("orders")))
     item_total = F.sum("orders").over(Window.partitionBy("itemid"))
     with_mean = per_minute.withColumn("mean_orders", item_total / F.lit(range_minutes))

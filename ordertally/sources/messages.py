@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_orders, message_text
+from ordertally.functions.time_buckets import utc_date
 from ordertally.schema import MESSAGE_ID, MESSAGE_SCHEMA
 
 
@@ -124,5 +125,5 @@ def write_decoded_messages(messages: DataFrame, path: str, mode: str = "errorife
     Reports that read this table skip JSON parsing and the de-duplication
     shuffle; the partition column lets a date filter prune whole folders.
     """
-    decoded = decoded_messages(messages).withColumn("append_date", F.to_date("append_time"))
+    decoded = decoded_messages(messages).withColumn("append_date", utc_date(F.col("append_time")))
     decoded.write.mode(mode).partitionBy("append_date").parquet(path)
