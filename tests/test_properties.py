@@ -59,3 +59,46 @@ def test_row_keys_equal_a_plain_md5(spark, parts):
             continue
         assert r["k"] == _md5_key("".join(str(p) for p in parts_))
         assert r["d"] == _md5_key("|".join(str(p) for p in parts_))
+
+
+# Token values of every JSON type, including ones each field must reject.
+_TOKENS = st.one_of(
+    st.none(), st.booleans(), st.integers(-2**70, 2**70),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.sampled_from(["SG", "x12", "12.5", "", "1714990800", "2024-05-06T10:11:12Z",
+                     "2024-05-06T10:11:12.5+02:00", "2024-05-06 10:11:12", "ＴＷ"]),
+    st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.sampled_from(["a"]), st.integers(0, 3), max_size=1),
+)
+_FIELDS = ["itemid", "count", "timestamp", "price", "orderid", "shopid", "region"]
+
+
+
+
+@SETTINGS
+@given(objs=st.lists(st.dictionaries(st.sampled_from(_FIELDS + ["note", "ItemId"]), _TOKENS, max_size=8),
+                     min_size=1, max_size=30))
+def test_decoding_agrees_with_the_independent_statement(spark, objs):
+    import duckdb
+    import json
+
+    import pyarrow as pa
+
+    from ordertally.plans.decode_sql import json_order_decode_sql
+    # A region sent as a float is printed differently by the two engines; the
+    # decoding rules only say a number becomes "its text".
+    objs = [o for o in objs if not isinstance(o.get("region"), float)]
+    texts = [json.dumps(o) for o in objs]
+    if not texts:
+        return
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r[0]: tuple(r) for r in decode_orders(df, "t", ["i"]).select(
+        "i", "itemid", "count", F.unix_micros("timestamp"), F.col("price").cast("string"),
+        "orderid", "shopid", "region", "malformed").collect()}
+    con = duckdb.connect()
+    con.register("src", pa.table({"i": list(range(len(texts))), "t": texts}))
+    sql = json_order_decode_sql("SELECT i, t FROM src", ["i"])
+    want = {r[0]: tuple(r) for r in con.sql(
+        f'SELECT i, itemid, "count", epoch_us("timestamp"), CAST(price AS VARCHAR), orderid, shopid, '
+        f'region, malformed FROM ({sql})').fetchall()}
+    for i, text in enumerate(texts):
+        assert got[i] == want[i], text
