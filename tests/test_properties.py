@@ -72,8 +72,6 @@ _TOKENS = st.one_of(
 _FIELDS = ["itemid", "count", "timestamp", "price", "orderid", "shopid", "region"]
 
 
-
-
 @SETTINGS
 @given(objs=st.lists(st.dictionaries(st.sampled_from(_FIELDS + ["note", "ItemId"]), _TOKENS, max_size=8),
                      min_size=1, max_size=30))
