@@ -106,7 +106,8 @@ def weighted_revenue(orders: DataFrame, window_length: str = "1 minute") -> Data
 ORDER_FIELDS_FOR_TOTALS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
 
 
-def totals_of_distinct_texts(texts: DataFrame, grain: str = SECOND, keep_exact: bool = False) -> DataFrame:
+def totals_of_distinct_texts(texts: DataFrame, grain: str = SECOND, keep_exact: bool = False,
+                             deduplicate: bool = True) -> DataFrame:
     """Totals where identical order texts count once.
 
     ``texts`` holds ``_digest`` (a SHA-256 of the bytes that define
@@ -120,5 +121,8 @@ def totals_of_distinct_texts(texts: DataFrame, grain: str = SECOND, keep_exact:
     """
     decoded = decode_orders(texts.select("_digest", "_text"), "_text", ["_digest"])
     timed = decoded.where(F.col("timestamp").isNotNull()).select("_digest", *ORDER_FIELDS_FOR_TOTALS)
-    kept = timed.dropDuplicates(["_digest"]) if timed.isStreaming else timed.distinct()
+    if not deduplicate:
+        kept = timed
+    else:
+        kept = timed.dropDuplicates(["_digest"]) if timed.isStreaming else timed.distinct()
     return order_totals(kept, grain=grain, keep_exact=keep_exact)

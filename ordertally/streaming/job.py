@@ -73,17 +73,30 @@ def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True
     return order_totals(orders, grain=grain, keep_exact=True)
 
 
-def deduplicated_running_totals(messages: DataFrame, grain: str = SECOND) -> DataFrame:
+def deduplicated_running_totals(messages: DataFrame, grain: str = SECOND,
+                                within: str | None = None) -> DataFrame:
     """Running totals where a value sent again byte for byte counts once.
 
     Producer retries re-send identical bytes at a later offset; the SHA-256
     digests of the values seen so far are kept in the state store, so a copy
     is dropped in whatever micro-batch it arrives.  Different values that
     share an order id still count separately.
+
+    With ``within`` (e.g. ``"15 minutes"``) only copies whose append times
+    lie within that span of each other are matched, and older digests are
+    evicted: state stays proportional to the traffic of that span instead of
+    growing with all history.  Use it when retries arrive promptly and the
+    source delivers in append-time order; a message appended more than
+    ``within`` behind the latest one seen is dropped as late.
     """
     texts = messages.select(F.sha2(F.col("value"), 256).alias("_digest"),
-                            message_text(F.col("value")).alias("_text"))
-    return totals_of_distinct_texts(texts, grain=grain, keep_exact=True)
+                            message_text(F.col("value")).alias("_text"),
+                            F.col("timestamp").alias("_appended"))
+    if within is None:
+        return totals_of_distinct_texts(texts, grain=grain, keep_exact=True)
+    bounded = (texts.withWatermark("_appended", within)
+               .dropDuplicatesWithinWatermark(["_digest"]))
+    return totals_of_distinct_texts(bounded, grain=grain, keep_exact=True, deduplicate=False)
 
 
 def minute_window_files(messages: DataFrame, delay: str = "2 minutes",
