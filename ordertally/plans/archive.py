@@ -24,6 +24,7 @@ REPLAY_TOPIC = "shop-orders-replay"
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived JSON-lines files as ``(path, line_no, line)`` rows."""
     return read_table(spark, tables_dir, "archive_lines")
 
 

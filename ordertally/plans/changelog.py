@@ -18,6 +18,7 @@ from ordertally.sources.tables import read_table
 
 
 def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file-based serving table's changelog, every batch folder."""
     return read_table(spark, tables_dir, "served_changes")
 
 

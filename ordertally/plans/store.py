@@ -20,6 +20,7 @@ from ordertally.sources.tables import read_table
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL serving store as exported, in its narrow form."""
     return read_table(spark, tables_dir, "served_totals")
 
 

@@ -85,6 +85,7 @@ def run_report(spark: SparkSession, name: str, tables_dir: str, out: str,
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one report (or list them)."""
     p = argparse.ArgumentParser(description="Run a named order report over a folder of tables")
     p.add_argument("name", nargs="?", help="report name (see --list)")
     p.add_argument("--tables", help="folder holding the tables as <name>.parquet")

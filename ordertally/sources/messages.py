@@ -23,8 +23,9 @@ def distinct_messages(messages: DataFrame, streaming_dedup: bool = True) -> Data
 
     Rows sharing a message id are identical copies, so in batch this is a
     ``distinct()`` over the (already narrowed) row: a hash aggregate whose
-    shuffle is keyed by the message id and therefore spread evenly whatever
-    the skew of items or shops.  On a stream the seen ids are kept in the
+    shuffle hashes the whole row - and so is spread evenly whatever the skew
+    of items or shops - or needs no shuffle at all when the rows are already
+    spread by message id.  On a stream the seen ids are kept in the
     state store, so a copy arriving in a later micro-batch is dropped too; a
     Kafka source never repeats an offset, so ``streaming_dedup=False`` saves
     that state there.

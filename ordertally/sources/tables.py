@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("order_messages", "archive_lines", "item_catalogue", "served_totals", "served_changes")
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` (``<name>.parquet``) in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -200,6 +200,7 @@ def dedupe_ids(profile: JobProfile) -> bool:
 
 
 def open_source(spark: SparkSession, profile: JobProfile) -> DataFrame:
+    """The profile's message stream: Kafka topics or a replay folder."""
     if profile.source == "kafka":
         if not profile.bootstrap_servers:
             raise ValueError("a Kafka source needs bootstrap_servers")
