@@ -2,9 +2,9 @@
 
 The store holds one row per ``rowkey``; a write replaces the whole row
 (last write wins).  On distributed storage an upsert is expressed as a new
-snapshot: the stored rows whose key is not written, plus the written rows.
-That is an anti join and a union - both shuffle on ``rowkey``, whose MD5
-values spread evenly.
+snapshot: the stored and the written rows together, keeping the written
+version of each key - one aggregate over the union, shuffled on ``rowkey``,
+whose MD5 values spread evenly.
 """
 
 from __future__ import annotations
