@@ -282,6 +282,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store-form", action="store_true", help="write the SQL store's narrow form")
     p.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
     p.add_argument("--max-per-trigger", type=int)
+    p.add_argument("--state-partitions", type=int,
+                   help="state partitions of a new checkpoint (fixed by it afterwards)")
+    p.add_argument("--dedupe", choices=["auto", "yes", "no"], default="auto",
+                   help="keep seen message ids in state (auto: yes for files, no for Kafka)")
     a = p.parse_args(argv)
     spark = build_session("ordertally-job")
     profile = JobProfile(checkpoint=a.checkpoint,
@@ -289,7 +293,8 @@ def main(argv: list[str] | None = None) -> None:
                          source=a.source, input_path=a.input,
                          bootstrap_servers=a.bootstrap_servers, topics=a.topics.split(","),
                          max_per_trigger=a.max_per_trigger, grain=a.grain,
-                         available_now=a.available_now)
+                         dedupe={"auto": None, "yes": True, "no": False}[a.dedupe],
+                         available_now=a.available_now, state_partitions=a.state_partitions)
     start_order_job(spark, profile).awaitTermination()
 
 
