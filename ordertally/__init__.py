@@ -16,6 +16,8 @@ Layout:
 * ``streaming``  - streaming job wiring and ``foreachBatch`` sinks.
 * ``plans``      - the named reports and jobs, each a function of
   ``(spark, tables_dir)`` that returns a DataFrame.
+* ``report``     - command line running any batch report into a new path.
+* ``session``    - recommended session settings and shared working folders.
 """
 
 __version__ = "0.1.0"
