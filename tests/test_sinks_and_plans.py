@@ -233,3 +233,28 @@ def test_jdbc_sink_stages_then_merges_once(spark, monkeypatch):
     assert [entry[0] for entry in log] == ["execute", "commit", "close"]
     assert log[0][1].startswith('MERGE INTO "agg_order" AS dst USING "agg_order_staging" AS src')
     assert (sink.metrics[0].written, sink.metrics[0].null_key) == (4, 1)
+
+
+def test_catalogue_join_without_broadcast_gives_the_same_rows(spark, odd):
+    from ordertally.operators.catalogue import attach_catalogue
+    from ordertally.sources.messages import decoded_messages
+    orders = decoded_messages(spark.read.parquet(f"{odd}/order_messages.parquet")).select(
+        "topic", "partition", "offset", "itemid")
+    cat = spark.read.parquet(f"{odd}/item_catalogue.parquet")
+    small = attach_catalogue(orders, cat)
+    assert "BroadcastHashJoin" in _plan(small)
+    expected = small.collect()
+    # Above the size limit no hint is given; with Spark's own broadcast also
+    # off, the join is a shuffle join.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = attach_catalogue(orders, cat, max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, expected), key=str)
+        cat_gen = generate_catalogue(spark, items=500, shops=20, seed=1)
+        a = generate_orders(spark, cat_gen, rows=2000, seed=1, items=500)
+        b = generate_orders(spark, cat_gen, rows=2000, seed=1, items=500, max_broadcast_rows=0)
+        assert a.exceptAll(b).count() == 0 and a.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
