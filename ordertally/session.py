@@ -51,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, replay folders and lineage-cutting tables are
-    placed under it, so that they survive the loss of any executor.
+    placed under it, so that they survive the loss of any executor. Where the
+    setting is missing, the session's warehouse folder takes its place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,9 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and working tables")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
