@@ -22,7 +22,7 @@ WORD_WITH_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)")
 # Letters below this code point have had the same properties in every version
 # of Unicode that the libraries may be built with.
 STABLE_LETTERS = "ɐ"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 800_000
 
 
 class _SpaceBeforeCut(Exception):
@@ -38,7 +38,8 @@ class PieceTable(dict):
     """Value of each piece of text: ``measure`` of its token ids.
 
     ``measure`` must turn concatenation of ids into ``+`` (a length, packed
-    bytes). ``frequent`` pieces stay; the others go when the table is full.
+    bytes). A full table stops learning, as frequent pieces come early; it
+    starts over from ``frequent`` once it has missed four times its own size.
     """
 
     def __init__(self, tokenizer: str, measure: Callable[[list[int]], object],
@@ -50,6 +51,7 @@ class PieceTable(dict):
         self.lowers = self.tokenizer.normalizer is not None
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.measure, self.frequent, self.limit = measure, frequent or {}, limit
+        self.missed = 0
 
     def encode(self, piece: str) -> list[int]:
         word = piece[1:] if piece[:1] == " " else piece
@@ -70,10 +72,14 @@ class PieceTable(dict):
             value = self[parts[1]] + self[parts[2]]
         else:
             value = self.measure(self.encode(piece))
-        if len(self) >= self.limit:
-            self.clear()
-            self.update(self.frequent)
-        self[piece] = value
+        if len(self) < self.limit:
+            self[piece] = value
+        else:
+            self.missed += 1
+            if self.missed > 4 * self.limit:
+                self.clear()
+                self.update(self.frequent)
+                self.missed = 0
         return value
 
     def values_of(self, text: str) -> list:
