@@ -7,16 +7,44 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertally.llm.mixing import mixed_documents
+from ordertally.llm.near_duplicates import keep_one_of_each
 from ordertally.llm.packing import pack_documents
+from ordertally.llm.quality_rules import keep_good_documents
+from ordertally.llm.repeated_passages import drop_repeats
 from ordertally.llm.tables import materialise, read_table
 
 
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the quality rules learned from the table ``labels``."""
+    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_of_each(docs)
+
+
+def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages out of the texts that occur twice or more."""
+    return drop_repeats(docs)
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take documents of each source up to its target, some more than once."""
+    return mixed_documents(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 4096 tokens; one row for each piece."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality_rules", filter_quality),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", drop_passages),
+    ("source_mixing", mix),
     ("best_fit_packing", pack),
 ]
 

@@ -81,17 +81,19 @@ def fit_languages(labelled: DataFrame, sample: int = LABELLED_SAMPLE) -> tuple[l
 def _mixtures(likelihood: np.ndarray, before: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the ``allowed`` languages in each text, and its log-likelihood.
 
-    ``likelihood`` has a row for each word; ``before`` begins each text.
+    Languages are rows. ``likelihood`` has a column for each word, ``allowed`` one
+    for each text; ``before`` begins each text.
     """
-    words = np.diff(np.append(before, len(likelihood)))
+    words = np.diff(np.append(before, likelihood.shape[1]))
     text = np.repeat(np.arange(len(before)), words)
-    shares = allowed / allowed.sum(1, keepdims=True)
-    for _ in range(ITERATIONS):
-        part = likelihood * shares[text]
-        total = part.sum(1, keepdims=True)
-        shares = np.add.reduceat(part / total, before) / words[:, None]
-    total = (likelihood * shares[text]).sum(1)
-    return shares, np.add.reduceat(np.log(total), before)
+    shares = (allowed / allowed.sum(0)).astype(np.float32)
+    if (allowed.sum(0) > 1).any():
+        for _ in range(ITERATIONS):
+            part = likelihood * shares.take(text, axis=1)
+            part /= part.sum(0)
+            shares = np.add.reduceat(part, before, axis=1) / words.astype(np.float32)
+    total = (likelihood * shares.take(text, axis=1)).sum(0)
+    return shares, np.add.reduceat(np.log(total.astype(np.float64)), before)
 
 
 def predict(texts: pa.Array, languages: list[str], table: np.ndarray) -> tuple[list[str], list[float]]:
@@ -107,29 +109,24 @@ def predict(texts: pa.Array, languages: list[str], table: np.ndarray) -> tuple[l
     some = np.array([t for t in some if any(map(str.isalpha, texts[int(t)].as_py()))], np.int64)
     if not len(some) or not languages:
         return names, scores
-    word_likelihood = np.stack([np.add.reduceat(row[grams], starts) for row in table], 1)
-    texts_words = np.concatenate([np.arange(before[t], before[t + 1]) for t in some])
+    wanted = np.concatenate([np.arange(before[t], before[t + 1]) for t in some])
     first = np.concatenate([[0], np.cumsum(np.diff(before)[some])[:-1]])
-    logs = word_likelihood[texts_words].astype(np.float64)
+    logs = np.stack([np.add.reduceat(row[grams], starts)[wanted] for row in table])
     # A word is never impossible in a language, however odd.
-    likelihood = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -30))
+    likelihood = np.exp(np.maximum(logs - logs.max(0), -30))
 
-    best_shares, best_value = None, None
-    ranked = np.argsort(-np.add.reduceat(logs, first), axis=1)
-    general, _ = _mixtures(likelihood, first, np.ones((len(some), len(languages))))
-    ranked = np.argsort(-general, axis=1, kind="stable") if len(languages) > 1 else ranked
-    penalty = np.log(np.diff(np.append(first, len(logs))) + 1)
+    shares, _ = _mixtures(likelihood, first, np.ones((len(languages), len(some))))
+    ranked = np.argsort(-shares, axis=0, kind="stable")
+    penalty = np.log(np.diff(np.append(first, len(wanted))) + 1)
+    best_shares, best_value = shares, np.full(len(some), -np.inf)
     for count in range(1, min(MOST_LANGUAGES, len(languages)) + 1):
-        allowed = np.zeros_like(general)
-        np.put_along_axis(allowed, ranked[:, :count], 1, axis=1)
+        allowed = np.zeros(shares.shape)
+        np.put_along_axis(allowed, ranked[:count], 1, axis=0)
         shares, value = _mixtures(likelihood, first, allowed)
-        value = value - count * penalty
-        if best_shares is None:
-            best_shares, best_value = shares, value
-        else:
-            better = value > best_value
-            best_shares[better], best_value[better] = shares[better], value[better]
-    for t, main, share in zip(some, best_shares.argmax(1), best_shares.max(1)):
+        better = value - count * penalty > best_value
+        best_shares = np.where(better, shares, best_shares)
+        best_value = np.where(better, value - count * penalty, best_value)
+    for t, main, share in zip(some, best_shares.argmax(0), best_shares.max(0)):
         names[t], scores[t] = languages[main], min(1.0, float(share))
     return names, scores
 
