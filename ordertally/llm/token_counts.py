@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.tables import read_table, slices
-from ordertally.llm.tokenization import PieceTable, read_tokenizer, worker_table
+from ordertally.llm.tokenization import PieceTable, cut_at_spaces, read_tokenizer, worker_table
 
 # Entries of the broadcast table: about 2 MB, whatever the size of the corpus.
 FREQUENT_PIECES = 32_768
@@ -38,7 +38,7 @@ def frequent_pieces(docs: DataFrame, entries: int = FREQUENT_PIECES) -> list[str
         counts: Counter[str] = Counter()
         for part in slices(batches):
             for text in part["text"].to_pylist():
-                counts.update((text or "").replace(" ", "\0 ").split("\0"))
+                counts.update(cut_at_spaces(text or ""))
             if len(counts) > 2 * room:
                 counts = Counter(dict(counts.most_common(room)))
         top = counts.most_common(entries)

@@ -1,9 +1,9 @@
 """Exact token ids at the price of one encoding per distinct piece of text.
 
-A text is cut before every space that follows a visible character. Neither
-tokenizer family used here merges across such a place, so the ids of a text
-are the ids of its pieces in order, and pieces repeat so often that a
-worker's cache answers for most of them.
+A text is cut before every space or line feed that follows a visible
+character. Neither tokenizer family used here merges across such a place, so
+the ids of a text are the ids of its pieces in order, and pieces repeat so often
+that a worker's cache answers for most of them.
 """
 
 from __future__ import annotations
@@ -14,17 +14,22 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-# A cut is safe only between a visible character and a space.
-SAFE_CUT = re.compile(r"(?<=\S)(?= )")
-# A word with marks behind it splits into two pre-tokens; apostrophes are left
-# out because contractions have rules of their own.
-WORD_WITH_MARKS = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)")
+# A cut is safe only between a visible character and white space.
+SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# Marks behind a word are a pre-token of their own; apostrophes are left out
+# because contractions have rules of their own.
+MARKS = ".,;:!?"
 # Letters below this code point have had the same properties in every version
 # of Unicode that the libraries may be built with.
 STABLE_LETTERS = "ɐ"
 CACHED_PIECES = 800_000
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """The text cut before every space and line feed."""
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
 class _SpaceBeforeCut(Exception):
     """A piece ends in white space, so the simple cut was not a safe one."""
 
@@ -51,6 +56,7 @@ class PieceTable(dict):
         self.lowers = self.tokenizer.normalizer is not None
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.measure, self.frequent, self.limit = measure, frequent or {}, limit
+        self.line_feed = measure(self.encode("\n"))
         self.missed = 0
 
     def encode(self, piece: str) -> list[int]:
@@ -68,8 +74,11 @@ class PieceTable(dict):
     def __missing__(self, piece: str):
         if piece[-1:].isspace():
             raise _SpaceBeforeCut
-        if parts := WORD_WITH_MARKS.fullmatch(piece):
-            value = self[parts[1]] + self[parts[2]]
+        word = piece.rstrip(MARKS)
+        if piece[:1] == "\n" and piece[1:].rstrip(MARKS).isalpha():
+            value = self.line_feed + self[piece[1:]]
+        elif len(word) < len(piece) and word.removeprefix(" ").isalpha():
+            value = self[word] + self[piece[len(word):]]
         else:
             value = self.measure(self.encode(piece))
         if len(self) < self.limit:
@@ -86,7 +95,7 @@ class PieceTable(dict):
         """Values of the pieces of a text, in order."""
         if "\0" not in text:
             try:
-                return list(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+                return list(map(self.__getitem__, cut_at_spaces(text)))
             except _SpaceBeforeCut:
                 pass
         *pieces, last = SAFE_CUT.split(text)
