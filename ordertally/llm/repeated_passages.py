@@ -215,6 +215,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Places count bytes. Parts may overlap.
     """
     runs = materialise(_runs(docs), "anchored-runs")
+    # Most anchors occur once, and so does everything around them.
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = materialise(runs.join(shared.hint("merge"), "anchor", "left_semi"), "shared-runs")
     contents = materialise(runs.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_id", "begin", "end", "at", "last")).alias("first")),
         "run-contents")
