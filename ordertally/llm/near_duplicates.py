@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.graph import connected_components
@@ -107,15 +107,21 @@ def _stretch_partners(nodes: np.ndarray, sketches: np.ndarray, least: float) ->
 def candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Likely partners ``a < b`` with the number of equal signature values, ``alike``,
     for ``nodes`` (``node, signature, sketch``)."""
-    order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))
-    entries = nodes.withColumn("number", order).select(
-        "node", "sketch", F.concat(F.unhex(F.lpad(F.hex("number"), 2, "0")), F.expr(
-            f"substring(signature, number * {4 * DEPTH} + 1, {4 * DEPTH})")).alias("key"))
-    region = F.xxhash64(F.expr(f"substring(key, 1, {1 + 4 * LEAST_PREFIX})")).alias("region")
-    # Most regions hold a single text. Only the others are sorted.
-    shared = (entries.groupBy(region).agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    def part(length: int) -> Column:
+        return F.expr(f"substring(signature, number * {4 * DEPTH} + 1, {4 * length})")
+
+    number = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number")
+    regions = nodes.select("node", "signature", number).select(
+        "node", "number", F.xxhash64("number", part(LEAST_PREFIX)).alias("region"))
+    # Most regions hold a single text. Only the others are sorted, and only for
+    # them do signatures travel. Both sides grow with the corpus, so the joins
+    # are merge joins at any size.
+    shared = (regions.groupBy("region").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least <> most").select("region"))
-    entries = entries.withColumn("region", region).join(shared, "region", "left_semi").drop("region")
+    numbers = (regions.join(shared.hint("merge"), "region", "left_semi").groupBy("node")
+               .agg(F.collect_list("number").alias("numbers")))
+    entries = nodes.join(numbers.hint("merge"), "node").withColumn("number", F.explode("numbers")).select(
+        "node", "sketch", F.concat(F.unhex(F.lpad(F.hex("number"), 2, "0")), part(DEPTH)).alias("key"))
     prefix = 1 + 4 * LEAST_PREFIX
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +210,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
                 [shingles[i:j].tobytes() for i, j in zip(before[:-1], before[1:])], pa.binary())],
                 names=["node", "shingles"])
 
-    sets = materialise(docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi")
+    sets = materialise(docs.select(F.col("doc_id").cast("long"), "text").join(ends.hint("merge"), "doc_id", "left_semi")
                        .mapInArrow(collect_sets, "node long, shingles binary"), "shingle-sets")
 
     # The likeliest partner of each text links most of them. What is left is

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 # Marks behind a word are a pre-token of their own; apostrophes are left out
 # because contractions have rules of their own.
-MARKS = ".,;:!?"
+MARKS = ".,;:!?*$%&#"
 # Letters below this code point have had the same properties in every version
 # of Unicode that the libraries may be built with.
 STABLE_LETTERS = "ɐ"
