@@ -10,8 +10,9 @@ Decoding rules (one JSON object per message or line):
 * ``timestamp`` is a JSON integer of epoch seconds (of any size) or ISO-8601
   text with a zone;
 * ``price`` is a JSON number rounded to two decimals, halves away from zero;
-* a numeric ``region`` becomes its text; region text is kept as sent;
-* a value that is not a JSON object is malformed; a NULL or empty value and
+* a numeric ``region`` becomes its text; region text is kept as sent; any
+  other region cannot be read;
+* a value that is not exactly one JSON object is malformed; a NULL or empty value and
   ``{}`` give all-NULL fields and are not malformed.
 
 Everything runs inside the JVM (``from_json`` in permissive mode); no Python
@@ -29,8 +30,16 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timeZone": "UTC",
+    "allowSingleQuotes": "false",
 }
 
+# A text that is plainly one flat object; any other needs a closer look.
+_FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*\z"
+# ISO-8601 time without seconds, which the parser does not read by itself.
+_TIME_TO_THE_MINUTE = r'("timestamp"\s*:\s*"\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=[Z+-])'
+# A region that is neither text nor a number.
+_REGION_NOT_TEXT = r'"region"\s*:\s*[tf\[{]'
+
 
 def message_text(value: Column) -> Column:
     """Bytes of a message value as UTF-8 text; invalid bytes become U+FFFD."""
@@ -52,11 +61,17 @@ def is_blank(text: Column) -> Column:
 # zone) or an integer of 13+ digits (may not fit a timestamp in microseconds).
 _TS_SUSPECT = r'"timestamp"\s*:\s*(?:"|-?[0-9]{13})'
 # ISO-8601 date and time with a zone, as accepted for event times.
-_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 # Largest whole number of seconds whose microseconds fit a 64-bit integer.
 _MAX_SECONDS = 9223372036854
 
 
+def is_one_value(text: Column) -> Column:
+    """True for a text that holds exactly one JSON value and nothing else."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return text.rlike(_FLAT_OBJECT) | F.coalesce(in_array == 2, F.lit(False))
+
+
 def decode_orders(df: DataFrame, text: str | Column = "value",
                   keep: list[str] | None = None) -> DataFrame:
     """Parse the JSON order in ``text`` into the seven typed order columns.
@@ -68,7 +83,10 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     """
     keep = list(keep or [])
     text_col = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text_col, ORDER_PARSE_SCHEMA, _PARSE_OPTIONS)
+    # What is not exactly one value is parsed as a text that is none.
+    single = F.when((text_col == "") | is_one_value(text_col), text_col).when(text_col.isNotNull(), "!")
+    single = F.regexp_replace(single, _TIME_TO_THE_MINUTE, "$1:00")
+    parsed = F.from_json(single, ORDER_PARSE_SCHEMA, _PARSE_OPTIONS)
     # inline(array(struct)) keeps the struct as one evaluated row; a NULL
     # struct (NULL or empty text) becomes a row of NULLs.
     exploded = df.select(*keep, text_col.alias("_src"), F.inline_outer(F.array(parsed)))
@@ -82,12 +100,15 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     checked = exploded.withColumn("_ts_rejected", F.coalesce(rejected, F.lit(False)))
     price = F.expr("try_cast(price AS DECIMAL(12,2))")
     bad_price = F.col("price").isNotNull() & price.isNull()
-    malformed = F.col(CORRUPT_COLUMN).isNotNull() | bad_price | F.col("_ts_rejected")
+    bad_region = F.col("region").isNotNull() & F.col("_src").rlike(_REGION_NOT_TEXT)
+    malformed = F.col(CORRUPT_COLUMN).isNotNull() | bad_price | F.col("_ts_rejected") | bad_region
     timestamp = F.when(F.col("_ts_rejected"), F.lit(None).cast("timestamp")).otherwise(F.col("timestamp"))
     out = checked.select(
         *keep,
         *[price.alias("price") if f == "price" else
-          timestamp.alias("timestamp") if f == "timestamp" else F.col(f) for f in ORDER_FIELDS],
+          timestamp.alias("timestamp") if f == "timestamp" else
+          F.when(~bad_region, F.col("region")).alias("region") if f == "region" else
+          F.col(f) for f in ORDER_FIELDS],
         F.coalesce(malformed, F.lit(False)).alias("malformed"),
     )
     return out

@@ -37,17 +37,16 @@ def json_order_decode_sql(source: str, keep: list[str]) -> str:
     price = """CASE WHEN ty_price IN ('UBIGINT', 'BIGINT', 'DOUBLE')
               THEN TRY_CAST(round(TRY_CAST(s_price AS DECIMAL(38, 9)), 2) AS DECIMAL(12, 2)) END"""
     region = """CASE WHEN ty_region = 'VARCHAR' THEN s_region
-               WHEN ty_region IS NULL OR ty_region = 'NULL' THEN NULL
-               ELSE j_region END"""
+               WHEN ty_region IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN j_region END"""
     bad = " OR ".join(
         f"(ty_{f} IS NOT NULL AND ty_{f} <> 'NULL' AND {f if f != 'count' else chr(34) + 'count' + chr(34)} IS NULL)"
-        for f in fields if f not in ("region", "timestamp"))
+        for f in fields if f != "timestamp")
     return f"""
 SELECT {keep_sql}, itemid, "count", "timestamp", price, orderid, shopid, region,
        (shape IN ('invalid', 'not_object') OR {bad}
         OR (ty_timestamp IS NOT NULL AND ty_timestamp <> 'NULL' AND "timestamp" IS NULL)) AS malformed
 FROM (
-  SELECT {keep_sql}, shape, ty_itemid, ty_count, ty_timestamp, ty_price, ty_orderid, ty_shopid,
+  SELECT {keep_sql}, shape, ty_itemid, ty_count, ty_timestamp, ty_price, ty_orderid, ty_shopid, ty_region,
          {itemid} AS itemid,
          {count} AS "count",
          {ts} AS "timestamp",
