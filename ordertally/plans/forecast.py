@@ -15,20 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.time_buckets import utc_hour
-from ordertally.operators.forecast import dense_hourly, next_hour_forecast
+from ordertally.operators.forecast import next_hour_forecast
 from ordertally.plans.totals import order_totals_per_second
 
 
-def region_demand_forecast(spark: SparkSession, tables_dir: str, history_days: int = 14) -> DataFrame:
+def region_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and hour: items sold, and the forecast for the following hour.
 
     Event times after the run time (clock errors, such as milliseconds read
-    as seconds) are left out, and each region's series covers at most its
-    last ``history_days`` days.
+    as seconds) are left out; ``future_timestamp_orders`` lists them.
     """
     totals = (order_totals_per_second(spark, tables_dir)
               .where(F.col("region").isNotNull() & (F.col("timestamp") <= F.current_timestamp())))
     hourly = (totals.groupBy("region", utc_hour(F.col("timestamp")).alias("hour"))
               .agg(F.coalesce(F.sum("total_items_sold"), F.lit(0)).alias("items_sold")))
-    return next_hour_forecast(dense_hourly(hourly, "region", "items_sold", history_days),
-                              "region", "items_sold")
+    return next_hour_forecast(hourly, "region", "items_sold")

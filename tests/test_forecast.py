@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ordertally.operators.forecast import dense_hourly, next_hour_forecast
+from ordertally.operators.forecast import next_hour_forecast
 from ordertally.plans.forecast import region_demand_forecast
 from ordertally.plans.totals import hourly_region_sales
 
@@ -21,12 +21,18 @@ def _series(spark, values, region="TW"):
 
 def test_formula_and_gaps(spark):
     hourly = _series(spark, [6, 12, 18]).where("items_sold <> 12")          # hour 1 missing
-    out = next_hour_forecast(dense_hourly(hourly, "region", "items_sold"), "region", "items_sold")
+    out = next_hour_forecast(hourly, "region", "items_sold")
     rows = out.orderBy("hour").collect()
-    assert [r["items_sold"] for r in rows] == [6, 0, 18]                     # gap filled with zero
+    assert [r["items_sold"] for r in rows] == [6, 18]
     assert rows[0]["forecast_items_sold"] == 6.0                             # only the hour itself
-    assert rows[2]["forecast_items_sold"] == (3 * 18 + 2 * 0 + 6) / 6
-    assert rows[2]["actual_items_sold"] is None and rows[0]["abs_error"] == 6.0
+    assert rows[1]["forecast_items_sold"] == (3 * 18 + 2 * 0 + 6) / 6   # the gap counts as zero
+    assert rows[1]["actual_items_sold"] is None and rows[0]["abs_error"] == 6.0
+
+
+def test_no_history_is_cut_off(spark):
+    hourly = _series(spark, [5] * (24 * 40))
+    out = next_hour_forecast(hourly, "region", "items_sold")
+    assert out.count() == 24 * 40 and out.agg(F.sum("items_sold")).first()[0] == 5 * 24 * 40
 
 
 def test_no_look_ahead(spark):
