@@ -1,4 +1,4 @@
-"""The item catalogue: attaching it to orders, and generating test feeds.
+"""The item catalogue, attached to orders.
 
 The catalogue is the list of items on sale - bounded by the assortment,
 not by order volume - so it is broadcast to the order scan when its row
@@ -9,7 +9,7 @@ The row count of a Parquet table comes from file footers, not a data scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -43,64 +43,3 @@ def unlisted_orders(orders: DataFrame, catalogue: DataFrame,
     side = catalogue_side(catalogue, max_broadcast_rows)
     keyed = orders.where(F.col("itemid").isNotNull())
     return keyed.join(side, keyed["itemid"].cast("bigint") == side["_cat_itemid"], "left_anti")
-
-
-# ---------------------------------------------------------------------------
-# Generated feeds for load tests: every value is a function of (seed, id), so
-# the output does not depend on partitioning or task retries.
-
-# Market codes and their weights out of 17, as the mock order feed draws them.
-REGION_WEIGHTS = [("TW", 6), ("ID", 5), ("TH", 2), ("SG", 1), ("VN", 1), ("MY", 1), ("PH", 1)]
-
-
-def _uniform(seed: int, tag: str, col: str = "id"):
-    """A deterministic draw in [0, 1) from a 64-bit hash of (seed, tag, id)."""
-    h = F.xxhash64(F.lit(seed), F.lit(tag), F.col(col))
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
-
-
-def generate_catalogue(spark: SparkSession, items: int = 30_000, shops: int = 1_200,
-                       first_item: int = 100_000, first_shop: int = 100_000,
-                       seed: int = 0) -> DataFrame:
-    """Catalogue of ``items`` items over ``shops`` shops (item id modulo shops).
-
-    ``price = round(U[0,1) * randint(2, 100), 2)`` as the mock feed prices
-    its items.
-    """
-    ids = spark.range(first_item, first_item + items)
-    scale = (F.floor(_uniform(seed, "scale") * 99) + 2)
-    return ids.select(
-        F.col("id").alias("itemid"),
-        F.round(_uniform(seed, "price") * scale, 2).alias("price"),
-        (F.lit(first_shop) + F.pmod(F.col("id"), F.lit(shops))).alias("shopid"))
-
-
-def generate_orders(spark: SparkSession, catalogue: DataFrame, rows: int, seed: int = 0,
-                    items: int = 30_000, first_item: int = 100_000,
-                    start_epoch: int = 1704067200, orders_per_second: float = 3.0,
-                    first_orderid: int = 1_000_000_000_000,
-                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """An order table of any size: sequential ids, uniform item and quantity,
-    weighted region, event time advancing at ``orders_per_second``.
-
-    Items are drawn from ``[first_item, first_item + items)``; their prices
-    and shops come from the catalogue (broadcast when its size is checked
-    small, else a shuffle join).
-    """
-    codes = [c for c, w in REGION_WEIGHTS for _ in range(w)]
-    base = spark.range(rows).select(
-        (F.lit(first_item) + F.floor(_uniform(seed, "item") * items)).cast("long").alias("itemid"),
-        (F.floor(_uniform(seed, "count") * 100) + 1).cast("int").alias("count"),
-        F.timestamp_seconds(F.lit(start_epoch) + F.floor(F.col("id") / F.lit(orders_per_second)))
-        .alias("timestamp"),
-        (F.lit(first_orderid) + F.col("id")).alias("orderid"),
-        F.element_at(F.array(*[F.lit(c) for c in codes]),
-                     (F.floor(_uniform(seed, "region") * len(codes)) + 1).cast("int")).alias("region"))
-    side = catalogue.select("itemid", "price", "shopid")
-    if catalogue.count() <= max_broadcast_rows:
-        side = F.broadcast(side)
-    joined = base.join(side, "itemid")
-    return joined.select(
-        F.col("itemid").cast("int").alias("itemid"), "count", "timestamp",
-        F.col("price").cast("decimal(12,2)").alias("price"), "orderid",
-        F.col("shopid").cast("long").alias("shopid"), "region")

@@ -11,7 +11,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordertally.operators.catalogue import generate_catalogue, generate_orders
 from ordertally.operators.changelog import latest_per_key
 from ordertally.operators.store import shard_of
 from ordertally.plans import changelog, store, totals
@@ -110,12 +109,11 @@ def test_folder_sink_replaces_a_retried_batch_and_hides_uncommitted(spark, scrat
     sink(_totals_rows(spark, 1, ts), 1)
     assert read_batches(spark, f"{scratch}/t").count() == 3
     # A folder written without its commit record is not visible.
-    _totals_rows(spark, 5, ts).withColumn("_attempt", F.lit(7)).write.parquet(f"{scratch}/t/data/batch_id=2")
+    _totals_rows(spark, 5, ts).write.parquet(f"{scratch}/t/data/batch_id=2/attempt=7")
+    assert read_batches(spark, f"{scratch}/t").count() == 3
+    # Nor is a retry of batch 1 before its commit; the rows committed before stay.
+    _totals_rows(spark, 4, ts).write.parquet(f"{scratch}/t/data/batch_id=1/attempt=8")
     assert read_batches(spark, f"{scratch}/t").count() == 3
-    # Nor is a retry that has rewritten batch 1's data but not yet its commit.
-    (_totals_rows(spark, 4, ts).withColumn("_attempt", F.lit(8))
-     .write.mode("overwrite").parquet(f"{scratch}/t/data/batch_id=1"))
-    assert read_batches(spark, f"{scratch}/t").count() == 2
     sink(_totals_rows(spark, 1, ts), 1)            # the retry completes
     snap = read_snapshot(spark, f"{scratch}/t")
     assert {r["rowkey"]: r["batch_id"] for r in snap.collect()} == {"k0": 1, "k1": 0}
@@ -136,7 +134,7 @@ def test_store_form_sink_sets_aside_unstorable_totals(spark, scratch):
     assert sorted(r["rowkey"] for r in written.collect()) == ["k0", "k1"]
     assert dict(written.dtypes)["timestamp"] == "int"
     m = sink.metrics[0]
-    assert (m.written, m.null_key, m.unstorable) == (4, 1, 1)
+    assert (m.written, m.null_key, m.unstorable) == (2, 1, 1)
 
 
 def test_store_form_rejects_out_of_range_totals(spark, scratch):
@@ -159,23 +157,6 @@ def test_merge_statement_uses_only_validated_identifiers():
             quote_identifier(bad)
 
 
-def test_generators_hold_their_properties(spark):
-    cat = generate_catalogue(spark, items=3000, shops=120, seed=3)
-    per_shop = {r["count"] for r in cat.groupBy("shopid").count().collect()}
-    assert per_shop == {25}
-    prices = cat.agg(F.min("price"), F.max("price")).first()
-    assert prices[0] >= 0 and prices[1] <= 100
-    orders = generate_orders(spark, cat, rows=20000, seed=3, items=3000)
-    assert orders.count() == 20000
-    stats = orders.agg(F.min("count"), F.max("count"), F.countDistinct("orderid")).first()
-    assert stats[0] >= 1 and stats[1] <= 100 and stats[2] == 20000
-    shares = {r["region"]: r["count"] / 20000 for r in orders.groupBy("region").count().collect()}
-    assert abs(shares["TW"] - 6 / 17) < 0.02 and abs(shares["ID"] - 5 / 17) < 0.02
-    # Same output whatever the partitioning.
-    again = generate_orders(spark, cat.repartition(7), rows=20000, seed=3, items=3000)
-    assert orders.exceptAll(again).count() == 0
-
-
 def test_shards_are_written_one_folder_each(spark, odd, scratch):
     sharded = store.shard_serving_table(spark, odd)
     store.write_shards(sharded, f"{scratch}/shards")
@@ -232,7 +213,7 @@ def test_jdbc_sink_stages_then_merges_once(spark, monkeypatch):
     assert [r for r in staged["rows"] if r["rowkey"] == "k0"][0]["total_orders"] == 5
     assert [entry[0] for entry in log] == ["execute", "commit", "close"]
     assert log[0][1].startswith('MERGE INTO "agg_order" AS dst USING "agg_order_staging" AS src')
-    assert (sink.metrics[0].written, sink.metrics[0].null_key) == (4, 1)
+    assert (sink.metrics[0].written, sink.metrics[0].null_key) == (3, 1)
 
 
 def test_catalogue_join_without_broadcast_gives_the_same_rows(spark, odd):
@@ -252,9 +233,5 @@ def test_catalogue_join_without_broadcast_gives_the_same_rows(spark, odd):
         large = attach_catalogue(orders, cat, max_broadcast_rows=0)
         assert "BroadcastHashJoin" not in _plan(large)
         assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, expected), key=str)
-        cat_gen = generate_catalogue(spark, items=500, shops=20, seed=1)
-        a = generate_orders(spark, cat_gen, rows=2000, seed=1, items=500)
-        b = generate_orders(spark, cat_gen, rows=2000, seed=1, items=500, max_broadcast_rows=0)
-        assert a.exceptAll(b).count() == 0 and a.count() == 2000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
