@@ -63,13 +63,20 @@ def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True
     ``watermark`` (e.g. ``"2 minutes"``) turns on state eviction and drops
     orders older than the watermark; ``max_ahead`` (e.g. ``"1 hour"``) first
     sets aside orders stamped further ahead of their arrival, which would
-    otherwise push a watermark into the future.
+    otherwise push a watermark into the future, and counts them as the observed
+    metric ``stamped_ahead``.
     """
-    orders = timed_order_stream(messages, dedupe=dedupe, observe=observe)
+    orders = timed_order_stream(messages, dedupe=dedupe and not watermark, observe=observe)
     if max_ahead:
-        orders = orders.where(F.col("timestamp") <= F.col("append_time") + F.expr(f"INTERVAL {max_ahead}"))
+        ahead = F.col("timestamp") > F.col("append_time") + F.expr(f"INTERVAL {max_ahead}")
+        if observe:
+            orders = orders.observe("stamped_ahead", F.count_if(ahead).alias("orders"))
+        orders = orders.where(~ahead)
     if watermark:
+        # With the event time among the keys, seen ids are evicted like the totals.
         orders = orders.withWatermark("timestamp", watermark)
+        if dedupe:
+            orders = orders.dropDuplicates([*MESSAGE_ID, "timestamp"])
     return order_totals(orders, grain=grain, keep_exact=True)
 
 
