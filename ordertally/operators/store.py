@@ -2,9 +2,7 @@
 
 The store holds one row per ``rowkey``; a write replaces the whole row
 (last write wins).  On distributed storage an upsert is expressed as a new
-snapshot: the stored and the written rows together, keeping the written
-version of each key - one aggregate over the union, shuffled on ``rowkey``,
-whose MD5 values spread evenly.
+snapshot: the stored rows whose keys are not written, and the written rows.
 """
 
 from __future__ import annotations
@@ -47,18 +45,12 @@ def storable(totals: DataFrame) -> Column:
 def upsert_snapshot(store: DataFrame, written: DataFrame, key: str = "rowkey") -> DataFrame:
     """The store after writing ``written`` (one row per key) over ``store``.
 
-    Expressed as one aggregate over ``store UNION written`` that keeps, per
-    key, the row of the newer version - a single shuffle on the key, no
-    join, and ``written`` is computed once.  Stored rows without a key are
-    kept as they are.
+    Stored rows whose key is not written stay as they are, also those without a
+    key.  When few keys are written Spark sends them to the store's scan, and the
+    store is not shuffled.
     """
-    versioned = (store.select(*STORE_COLUMNS).withColumn("_version", F.lit(0))
-                 .unionByName(written.select(*STORE_COLUMNS).withColumn("_version", F.lit(1))))
-    keyed = versioned.where(F.col(key).isNotNull())
-    newest = keyed.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in STORE_COLUMNS]), F.col("_version")).alias("_row"))
-    unkeyed = store.where(F.col(key).isNull()).select(*STORE_COLUMNS)
-    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS]).unionByName(unkeyed)
+    kept = store.join(written.select(key), key, "left_anti")
+    return kept.select(*STORE_COLUMNS).unionByName(written.select(*STORE_COLUMNS))
 
 
 def shard_of(rowkey: Column, shards: int = SHARDS) -> Column:

@@ -52,9 +52,9 @@ def shard_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(*STORE_COLUMNS, shard_of(F.col("rowkey")).alias("shard"))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard (``shard=N``), rows grouped by their shard."""
-    (sharded.repartition("shard").write.mode("overwrite")
+def write_shards(sharded: DataFrame, path: str, files_per_shard: int = 64) -> None:
+    """Write one folder per shard (``shard=N``), each by up to ``files_per_shard`` tasks."""
+    (sharded.repartition("shard", F.pmod(F.xxhash64("rowkey"), F.lit(files_per_shard))).write.mode("overwrite")
      .partitionBy("shard").parquet(path))
 
 
