@@ -125,33 +125,39 @@ def _covered(rule: Rule, table: dict[str, np.ndarray], rows: np.ndarray) -> np.n
     return rows
 
 
-def _centred(condition: Condition, values: np.ndarray, rows: np.ndarray) -> Condition:
-    """The threshold halfway between the rows on its two sides."""
+def _centred(condition: Condition, values: np.ndarray) -> tuple[Condition, float]:
+    """The threshold halfway between the values on its two sides, and how far
+    apart these are, as a share of the whole range."""
     above = values > condition.threshold
-    if not (rows & above).any() or not (rows & ~above).any():
-        return condition
-    middle = (values[rows & above].min() + values[rows & ~above].max()) / 2
-    return Condition(condition.measure, condition.above, float(middle))
+    if above.all() or not above.any():
+        return condition, 0.0
+    low, high = values[~above].max(), values[above].min()
+    return Condition(condition.measure, condition.above, float((low + high) / 2)), (high - low) / np.ptp(values)
 
 
 def _grow(table: dict[str, np.ndarray], bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """Add the threshold that gains most information until only bad rows are left."""
+    """Add the threshold that gains most information until only bad rows are left.
+
+    Among equals, the one that sets the rows farthest apart is taken.
+    """
     rule: Rule = []
     while (rows & ~bad).any() and (rows & bad).any():
         p, n = (rows & bad).sum(), (rows & ~bad).sum()
-        best, best_gain = None, 1e-9
+        best, best_gain = None, (1e-9, 0.0)
         for name, values in table.items():
-            for threshold in np.unique(np.quantile(values[rows & bad], np.linspace(0, 1, 33))):
+            steps = np.linspace(0, 1, 33)
+            for threshold in np.unique([np.quantile(values[side], steps) for side in (rows & bad, rows & ~bad)]):
                 for above in (True, False):
                     condition = Condition(name, above, float(threshold))
                     left = rows & condition.holds(table)
                     q, m = (left & bad).sum(), (left & ~bad).sum()
                     gain = q * (np.log2(q / (q + m)) - np.log2(p / (p + n))) if q else 0
-                    if gain > best_gain:
-                        best, best_gain = condition, gain
+                    if gain > 0 and round(gain, 6) >= best_gain[0]:
+                        centred, apart = _centred(condition, values[rows])
+                        if (round(gain, 6), apart) > best_gain:
+                            best, best_gain = centred, (round(gain, 6), apart)
         if best is None:
             break
-        best = _centred(best, table[best.measure], rows)
         rule.append(best)
         rows = rows & best.holds(table)
     return rule
