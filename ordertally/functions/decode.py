@@ -63,7 +63,7 @@ _TS_SUSPECT = r'"timestamp"\s*:\s*(?:"|-?[0-9]{13})'
 # ISO-8601 date and time with a zone, as accepted for event times.
 _ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 # Largest whole number of seconds whose microseconds fit a 64-bit integer.
-_MAX_SECONDS = 9223372036854
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def is_one_value(text: Column) -> Column:
@@ -95,7 +95,7 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     seconds = F.expr("try_cast(get_json_object(_src, '$.timestamp') AS DECIMAL(38,0))")
     rejected = (F.when(~suspect, F.lit(False))
                 .when(raw.rlike(_ISO_WITH_ZONE), F.lit(False))
-                .when(raw.rlike(r"^-?[0-9]+$"), F.abs(seconds) > F.lit(_MAX_SECONDS))
+                .when(raw.rlike(r"^-?[0-9]+$"), F.abs(seconds) > F.lit(MAX_EPOCH_SECONDS))
                 .otherwise(F.lit(True)))
     checked = exploded.withColumn("_ts_rejected", F.coalesce(rejected, F.lit(False)))
     price = F.expr("try_cast(price AS DECIMAL(12,2))")

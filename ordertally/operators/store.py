@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.keys import epoch_seconds, row_key
-from ordertally.functions.store_form import INT_MAX, INT_MIN, round_half_away, to_store_form
+from ordertally.functions.store_form import fits_int, round_half_away, to_store_form
 from ordertally.schema import STORE_COLUMNS
 
 SHARDS = 16
@@ -21,7 +21,7 @@ def totals_to_store_rows(totals: DataFrame, utime: Column | None = None) -> Data
     """Turn totals into store rows (narrow form), with ``utime`` the write time.
 
     Uses ``exact_expenditure`` (the DECIMAL sum) for rounding when present.
-    Rows whose event time does not fit the store's INT column cannot be
+    Rows whose shop or event time does not fit the store's INT columns cannot be
     stored; callers set them aside first with :func:`storable`.
     """
     expenditure = (F.col("exact_expenditure") if "exact_expenditure" in totals.columns
@@ -36,10 +36,10 @@ def totals_to_store_rows(totals: DataFrame, utime: Column | None = None) -> Data
 
 
 def storable(totals: DataFrame) -> Column:
-    """True for totals the store can hold: a key, and an event second within INT."""
+    """True for totals the store can hold: a key, and shop and event second within INT."""
     secs = epoch_seconds(F.col("timestamp"))
     return (F.col("rowkey").isNotNull()
-            & secs.isNotNull() & (secs >= F.lit(INT_MIN)) & (secs <= F.lit(INT_MAX)))
+            & secs.isNotNull() & fits_int(secs) & fits_int(F.col("shopid")))
 
 
 def upsert_snapshot(store: DataFrame, written: DataFrame, key: str = "rowkey") -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decode import encode_orders
 from ordertally.functions.time_buckets import utc_date
+from ordertally.operators.changelog import latest_per_key
 from ordertally.operators.store import storable, totals_to_store_rows, upsert_snapshot
 from ordertally.operators.totals import MINUTE, SECOND, order_totals
 from ordertally.plans.decode_sql import DECODED_ARCHIVE_LINES_SQL
 from ordertally.plans.totals import DUCK_ROWKEY
 from ordertally.schema import ORDER_FIELDS
+from ordertally.session import new_work_dir
 from ordertally.sources.archive import decoded_archive_lines
 from ordertally.sources.tables import read_table
 
@@ -65,35 +67,35 @@ def republish_archive_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                           encode_orders().alias("value"))
 
 
-def _backfill_rows(decoded: DataFrame, grain: str, quality: Observation | None = None) -> DataFrame:
-    if quality is not None:
-        decoded = decoded.observe(
-            quality,
-            F.count_if(F.col("blank")).alias("blank_lines"),
-            F.count_if(~F.col("blank") & F.col("malformed")).alias("malformed_lines"))
-    orders = decoded.where(~F.col("blank"))
-    totals = order_totals(orders, grain=grain, keep_exact=True)
-    return totals_to_store_rows(totals.where(storable(totals)))
+def write_backfill(archived: DataFrame, path: str, grain: str = SECOND) -> DataFrame:
+    """Totals of archived lines in the store's form, written under the new folder ``path``.
 
-
-def archive_backfill_minute(spark: SparkSession, tables_dir: str,
-                            quality: Observation | None = None) -> DataFrame:
-    """Per-minute totals of the archived files, upserted into an empty minute store.
-
-    Blank and malformed lines are counted through ``quality`` (an
-    :class:`~pyspark.sql.Observation`) when one is given.
+    ``rows`` holds one row per row key, ``counts`` one row with the blank and malformed
+    lines and the groups set aside because the store cannot hold them (no row key, or
+    shop or time out of range). Returns the rows.
     """
-    decoded = decoded_archive_lines(lines(spark, tables_dir), include_blank=True)
-    written = _backfill_rows(decoded, MINUTE, quality)
-    empty = spark.createDataFrame([], written.schema)
-    return upsert_snapshot(empty, written)
-
-
-def archive_backfill_to_store(spark: SparkSession, tables_dir: str,
-                              quality: Observation | None = None) -> DataFrame:
+    lines_read, groups = Observation("archived lines"), Observation("groups")
+    decoded = decoded_archive_lines(archived, include_blank=True).observe(
+        lines_read, F.count_if(F.col("blank")).alias("blank_lines"),
+        F.count_if(~F.col("blank") & F.col("malformed")).alias("malformed_lines"))
+    totals = order_totals(decoded.where(~F.col("blank")), grain=grain, keep_exact=True)
+    totals = totals.observe(groups, F.count_if(~storable(totals)).alias("groups_set_aside"))
+    rows = latest_per_key(totals_to_store_rows(totals.where(storable(totals))), precedence=["total_orders"])
+    rows.write.parquet(f"{path}/rows")
+    spark = archived.sparkSession
+    counts = [F.lit(n).cast("bigint").alias(name) for name, n in {**lines_read.get, **groups.get}.items()]
+    spark.range(1).select(*counts).write.parquet(f"{path}/counts")
+    return spark.read.parquet(f"{path}/rows")
+
+
+def archive_backfill_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute totals of the archived files, upserted into an empty minute store."""
+    return write_backfill(lines(spark, tables_dir), new_work_dir(spark, "minute-backfill"), MINUTE)
+
+
+def archive_backfill_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second totals of the archived files upserted by rowkey into the serving store."""
-    decoded = decoded_archive_lines(lines(spark, tables_dir), include_blank=True)
-    written = _backfill_rows(decoded, SECOND, quality)
+    written = write_backfill(lines(spark, tables_dir), new_work_dir(spark, "backfill"))
     return upsert_snapshot(read_table(spark, tables_dir, "served_totals"), written)
 
 
@@ -111,6 +113,8 @@ def store_vs_archive_diff(spark: SparkSession, tables_dir: str, day: str = "2024
                         F.col("total_orders").alias("computed_orders"),
                         F.col("total_items_sold").alias("computed_items"),
                         F.round("exact_expenditure", 0).cast("bigint").alias("computed_expenditure")))
+    # Groups that share a key overwrite each other in the store.
+    computed = latest_per_key(computed, precedence=["computed_orders"])
     stored = (read_table(spark, tables_dir, "served_totals")
               .where(utc_date(F.timestamp_seconds("timestamp")) == F.lit(day).cast("date"))
               .select("rowkey",

@@ -8,14 +8,16 @@ JDBC source, into the database).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.store_form import to_store_form
 from ordertally.functions.time_buckets import utc_date
 from ordertally.operators.changelog import latest_per_key
 from ordertally.operators.store import lookup, recomputed_rowkey, shard_of, upsert_snapshot
+from ordertally.plans.totals import UNIFIED_ORDER_TOTALS_SQL, unified_order_totals
 from ordertally.schema import STORE_COLUMNS
+from ordertally.session import new_work_dir
 from ordertally.sources.tables import read_table
 
 
@@ -52,6 +54,52 @@ def shard_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(*STORE_COLUMNS, shard_of(F.col("rowkey")).alias("shard"))
 
 
+def wide_store(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per row key of the narrow store or of ``totals``.
+
+    Wide rows keep cents, whole region names and event times of any size. Values
+    come from the recomputed total as a whole where there is one (``origin`` is
+    ``recomputed``), else from the stored row (``stored``). Where several groups
+    share a key, the one with the most orders is taken.
+    """
+    seconds = [F.unix_seconds(name).alias(name) for name in ("timestamp", "min_processing_time", "max_processing_time")]
+    computed = totals.where(F.col("rowkey").isNotNull()).select(
+        "rowkey", "region", "shopid", "itemid", seconds[0], "total_expenditure", "total_items_sold", "total_orders",
+        *seconds[1:], F.current_timestamp().alias("utime"), F.lit("recomputed").alias("origin"))
+    computed = latest_per_key(computed, precedence=["total_orders", "total_items_sold"])
+    kept = latest_per_key(stored.withColumn("origin", F.lit("stored")), precedence=["utime"])
+    kept = kept.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in computed.schema])
+
+    as_row = lambda rows, name: rows.select("rowkey", F.struct(*rows.columns).alias(name))
+    both = as_row(computed, "computed").join(as_row(kept, "kept"), "rowkey", "full_outer")
+    return both.select(F.coalesce("computed", "kept").alias("row")).select("row.*")
+
+
+def write_wide_store(stored: DataFrame, totals: DataFrame, path: str) -> int:
+    """Write :func:`wide_store` to the new folder ``path`` and check it.
+
+    Raises an error if a stored key is lost or there twice. Returns how many totals
+    were left out for want of a row key. The narrow store stays as it is.
+    """
+    left_out = Observation("totals without a row key")
+    counted = totals.observe(left_out, F.count_if(F.col("rowkey").isNull()).alias("n"))
+    wide_store(stored, counted).write.parquet(path)
+    keys = stored.sparkSession.read.parquet(path).select("rowkey")
+    lost = stored.where(F.col("rowkey").isNotNull()).join(keys, "rowkey", "left_anti").count()
+    doubled = keys.groupBy("rowkey").count().where("count > 1").count()
+    if lost or doubled:
+        raise RuntimeError(f"the wide store in {path} lost {lost} stored keys and holds {doubled} keys twice")
+    return left_out.get["n"]
+
+
+def migrate_store_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the serving store to a wide table, recomputing from topics and archive
+    whatever they still hold."""
+    path = new_work_dir(spark, "wide-store")
+    write_wide_store(store(spark, tables_dir), unified_order_totals(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def write_shards(sharded: DataFrame, path: str, files_per_shard: int = 64) -> None:
     """Write one folder per shard (``shard=N``), each by up to ``files_per_shard`` tasks."""
     (sharded.repartition("shard", F.pmod(F.xxhash64("rowkey"), F.lit(files_per_shard))).write.mode("overwrite")
@@ -183,3 +231,13 @@ FROM ({COMPACT_SERVED_CHANGES_SQL}) AS c
 
 
 JDBC_UPSERT_CHANGES_SQL = _jdbc_upsert_sql()
+
+MIGRATE_STORE_TO_WIDE_SQL = f"""
+WITH c AS (SELECT rowkey, region, shopid, itemid, epoch_us("timestamp") // 1000000 AS "timestamp", total_expenditure,
+                  total_items_sold, total_orders, 'recomputed' AS origin
+           FROM ({UNIFIED_ORDER_TOTALS_SQL}) AS t WHERE rowkey IS NOT NULL)
+SELECT * FROM c
+UNION ALL
+SELECT rowkey, region, shopid, itemid, "timestamp", total_expenditure, total_items_sold, total_orders, 'stored'
+FROM served_totals WHERE rowkey NOT IN (SELECT rowkey FROM c)
+"""

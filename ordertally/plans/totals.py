@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decode import is_blank, message_text, strip_line
 from ordertally.functions.keys import row_key
+from ordertally.functions.store_form import fits_int
 from ordertally.functions.time_buckets import utc_date, utc_hour, utc_minute
 from ordertally.operators.totals import (
     MINUTE, SECOND, order_totals, totals_of_distinct_texts, weighted_revenue,
@@ -156,12 +157,11 @@ def item_minute_series(spark: SparkSession, tables_dir: str, itemid: int = 41732
     minutes = (hi - lo) // 60
     orders = timed_orders(spark, tables_dir)
     sel = orders.where((F.col("itemid") == itemid) & F.col("region").isin(regions)
-                       & F.col("orderid").isNotNull()
                        & (F.col("timestamp") >= F.timestamp_seconds(F.lit(lo)))
                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(hi))))
-    # The series counts orders with an id, and the items of those orders.
+    # Orders are counted by their ids, items over all orders, as in the totals.
     counts = (sel.groupBy("region", utc_minute(F.col("timestamp")).alias("minute"))
-              .agg(F.count(F.lit(1)).alias("orders"),
+              .agg(F.count("orderid").alias("orders"),
                    F.coalesce(F.sum("count"), F.lit(0)).alias("items_sold")))
     region_array = F.array(*[F.lit(r) for r in regions])
     grid = spark.range(len(regions) * minutes).select(
@@ -219,13 +219,15 @@ def unstorable_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``null_rowkey``: a key part (region, item, shop) is NULL.
     ``time_out_of_range``: the event second does not fit the store's INT
-    column - typically millisecond times read as seconds.  The store jobs set
+    column - typically millisecond times read as seconds.
+    ``shop_out_of_range``: the shop id does not fit its INT column.  The store jobs set
     these totals aside instead of failing every batch on them.
     """
     t = order_totals_per_second(spark, tables_dir)
     secs = F.unix_seconds("timestamp")
     reason = (F.when(F.col("rowkey").isNull(), "null_rowkey")
-              .when((secs < F.lit(-(2 ** 31))) | (secs > F.lit(2 ** 31 - 1)), "time_out_of_range"))
+              .when((secs < F.lit(-(2 ** 31))) | (secs > F.lit(2 ** 31 - 1)), "time_out_of_range")
+              .when(~fits_int(F.col("shopid")), "shop_out_of_range"))
     return (t.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("region", "shopid", "itemid", "timestamp", "total_orders",
                     "total_items_sold", "rowkey", "reason"))
@@ -344,7 +346,7 @@ c AS (
   SELECT region, date_trunc('minute', "timestamp") AS minute, count(orderid) AS orders,
          CAST(coalesce(sum("count"), 0) AS BIGINT) AS items_sold
   FROM ({TIMED_ORDERS_SQL}) AS o
-  WHERE itemid = 417321 AND orderid IS NOT NULL
+  WHERE itemid = 417321
   GROUP BY ALL
 )
 SELECT g.region, g.minute, coalesce(c.orders, 0) AS orders, coalesce(c.items_sold, 0) AS items_sold
@@ -384,9 +386,12 @@ GROUP BY region, shopid, itemid, "timestamp"
 
 UNSTORABLE_TOTALS_SQL = f"""
 SELECT region, shopid, itemid, "timestamp", total_orders, total_items_sold, rowkey,
-       CASE WHEN rowkey IS NULL THEN 'null_rowkey' ELSE 'time_out_of_range' END AS reason
+       CASE WHEN rowkey IS NULL THEN 'null_rowkey' 
+            WHEN epoch_us("timestamp") // 1000000 NOT BETWEEN -2147483648 AND 2147483647 THEN 'time_out_of_range'
+            ELSE 'shop_out_of_range' END AS reason
 FROM ({ORDER_TOTALS_SQL}) AS t
 WHERE rowkey IS NULL OR epoch_us("timestamp") // 1000000 NOT BETWEEN -2147483648 AND 2147483647
+   OR shopid NOT BETWEEN -2147483648 AND 2147483647
 """
 
 ORDER_TOTALS_EXPORT_SQL = f"""

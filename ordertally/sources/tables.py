@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("order_messages", "archive_lines", "item_catalogue", "served_totals", "served_changes")
+TABLES = ("order_messages", "archive_lines", "item_catalogue", "served_totals", "served_changes",
+          "partner_messages")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` (``<name>.parquet``) in ``tables_dir``."""
@@ -37,6 +39,7 @@ def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFram
 RAW_TEXT_TABLES = {
     "order_messages": ["topic", "partition", "offset"],
     "archive_lines": None,
+    "partner_messages": ["offset"],
 }
 
 

@@ -235,3 +235,28 @@ def test_catalogue_join_without_broadcast_gives_the_same_rows(spark, odd):
         assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, expected), key=str)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_retired_batches_are_replaced_by_their_snapshot(spark, scratch, capsys):
+    from ordertally.streaming.sinks import retire_batches
+    sink = FolderPerBatchSink(f"{scratch}/t")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("a", 3), ("a", 3), (None, 2)]]):
+        sink(spark.createDataFrame(rows, "rowkey string, total_orders long").selectExpr(
+            "*", "timestamp '2024-05-06' as max_processing_time", "1L as total_items_sold"), batch_id)
+
+    def held():
+        rows = read_batches(spark, f"{scratch}/t").select("batch_id", "rowkey", "total_orders").collect()
+        return sorted(map(tuple, rows), key=str)
+
+    newest = [(2, "a", 3), (2, "a", 3), (2, None, 2)]
+    assert retire_batches(spark, f"{scratch}/t", 1) == 1
+    assert held() == sorted([(0, "b", 1), (1, "a", 2), *newest], key=str)
+    assert retire_batches(spark, f"{scratch}/t", 1) == 0
+    assert held() == sorted([(0, "b", 1), (1, "a", 2), *newest], key=str)
+    retire_batches(spark, f"{scratch}/t", 2)
+    assert held() == [(0, "b", 1), (2, "a", 3)]
+    capsys.readouterr()
+    read_batches(spark, f"{scratch}/t").explain()
+    plan = capsys.readouterr().out
+    # Folders of retired batches are pruned before the scan.
+    assert any("PartitionFilters" in line and "> 2)" in line for line in plan.splitlines())
