@@ -12,7 +12,7 @@ Layout:
 * ``functions``  - column expressions: JSON decoding, row keys, store form.
 * ``sources``    - table, message-bus, replay and archive readers.
 * ``operators``  - DataFrame -> DataFrame building blocks (totals, changelog
-  compaction, store upserts, audits, sketches, rollups).
+  compaction, store upserts, audits, rollups).
 * ``streaming``  - streaming job wiring and ``foreachBatch`` sinks.
 * ``plans``      - the named reports and jobs, each a function of
   ``(spark, tables_dir)`` that returns a DataFrame.

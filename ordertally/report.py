@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.plans import archive, catalogue, changelog, forecast, lateness, messages, store, totals
+from ordertally.plans import archive, catalogue, changelog, forecast, lateness, messages, order_history, store, totals
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "decode_order_messages": messages.decode_order_messages,
@@ -72,6 +72,12 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_basket_quantiles": lateness.approx_basket_quantiles,
     "approx_distinct_items_per_region_hour": lateness.approx_distinct_items_per_region_hour,
     "approx_heavy_hitter_items": lateness.approx_heavy_hitter_items,
+    "watermark_loss_report": lateness.watermark_loss_report,
+    "decode_partner_messages": messages.decode_partner_messages,
+    "build_order_history": order_history.build_order_history,
+    "missing_order_ids": order_history.missing_order_ids,
+    "replay_coverage": order_history.replay_coverage,
+    "migrate_store_to_wide": store.migrate_store_to_wide,
     "region_demand_forecast": forecast.region_demand_forecast,
 }
 

@@ -24,8 +24,11 @@ metrics named ``decode_quality`` in the query's progress.
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,8 @@ from ordertally.sources.messages import (
     decoded_messages, distinct_messages, envelope_as_text, kafka_source, quarantined_messages,
     replay_source,
 )
+from ordertally.session import build_session
+from ordertally.streaming.sinks import FolderPerBatchSink, JdbcUpsertSink
 
 TOTAL_FIELDS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
 
@@ -80,30 +85,17 @@ def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True
     return order_totals(orders, grain=grain, keep_exact=True)
 
 
-def deduplicated_running_totals(messages: DataFrame, grain: str = SECOND,
-                                within: str | None = None) -> DataFrame:
+def deduplicated_running_totals(messages: DataFrame, grain: str = SECOND) -> DataFrame:
     """Running totals where a value sent again byte for byte counts once.
 
     Producer retries re-send identical bytes at a later offset; the SHA-256
     digests of the values seen so far are kept in the state store, so a copy
     is dropped in whatever micro-batch it arrives.  Different values that
     share an order id still count separately.
-
-    With ``within`` (e.g. ``"15 minutes"``) only copies whose append times
-    lie within that span of each other are matched, and older digests are
-    evicted: state stays proportional to the traffic of that span instead of
-    growing with all history.  Use it when retries arrive promptly and the
-    source delivers in append-time order; a message appended more than
-    ``within`` behind the latest one seen is dropped as late.
     """
     texts = messages.select(F.sha2(F.col("value"), 256).alias("_digest"),
-                            message_text(F.col("value")).alias("_text"),
-                            F.col("timestamp").alias("_appended"))
-    if within is None:
-        return totals_of_distinct_texts(texts, grain=grain, keep_exact=True)
-    bounded = (texts.withWatermark("_appended", within)
-               .dropDuplicatesWithinWatermark(["_digest"]))
-    return totals_of_distinct_texts(bounded, grain=grain, keep_exact=True, deduplicate=False)
+                            message_text(F.col("value")).alias("_text"))
+    return totals_of_distinct_texts(texts, grain=grain, keep_exact=True)
 
 
 def minute_window_files(messages: DataFrame, delay: str = "2 minutes",
@@ -273,17 +265,36 @@ def start_order_job(spark: SparkSession, profile: JobProfile) -> StreamingQuery:
                         query_name=profile.query_name)
 
 
+def chosen_sink(table: str, store_form: bool = False, jdbc_url: str | None = None, connect: str | None = None,
+                jdbc_properties: str | None = None, dialect: str = "ansi") -> Callable[[DataFrame, int], None]:
+    """The sink that the command line names: folders, or with ``jdbc_url`` a database.
+
+    ``connect`` names a function, as ``module:function``, that opens a connection to
+    the same database for the merge. ``jdbc_properties`` is a JSON file, which keeps
+    user and password off the command line.
+    """
+    if not jdbc_url:
+        return FolderPerBatchSink(table, store_form=store_form)
+    if not connect:
+        raise ValueError("a database sink needs a function that connects to it")
+    module, function = connect.split(":")
+    properties = json.loads(Path(jdbc_properties).read_text()) if jdbc_properties else {}
+    return JdbcUpsertSink(jdbc_url, table, getattr(import_module(module), function), properties, dialect)
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Command line: run the order job from Kafka or a replay folder into folders."""
-    from ordertally.session import build_session
-    from ordertally.streaming.sinks import FolderPerBatchSink
+    """Command line: run the order job from Kafka or a replay folder into folders or a database."""
 
     p = argparse.ArgumentParser(description="Running order totals into a serving table")
     p.add_argument("--source", choices=["kafka", "files"], default="files")
     p.add_argument("--input", help="replay folder of Parquet message envelopes")
     p.add_argument("--bootstrap-servers")
     p.add_argument("--topics", default="shop-orders,shop-orders-replay")
-    p.add_argument("--table", required=True, help="folder-per-batch serving table")
+    p.add_argument("--table", required=True, help="folder-per-batch serving table, or the database's table")
+    p.add_argument("--jdbc-url", help="upsert into this database instead of folders")
+    p.add_argument("--connect", help="module:function that opens a connection to the database")
+    p.add_argument("--jdbc-properties", help="JSON file with properties of the JDBC connection")
+    p.add_argument("--dialect", choices=["ansi", "mysql"], default="ansi")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--grain", choices=[SECOND, MINUTE], default=SECOND)
     p.add_argument("--store-form", action="store_true", help="write the SQL store's narrow form")
@@ -296,7 +307,8 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = build_session("ordertally-job")
     profile = JobProfile(checkpoint=a.checkpoint,
-                         sink=FolderPerBatchSink(a.table, store_form=a.store_form),
+                         sink=chosen_sink(a.table, a.store_form, a.jdbc_url, a.connect, a.jdbc_properties,
+                                          a.dialect),
                          source=a.source, input_path=a.input,
                          bootstrap_servers=a.bootstrap_servers, topics=a.topics.split(","),
                          max_per_trigger=a.max_per_trigger, grain=a.grain,
@@ -305,10 +317,6 @@ def main(argv: list[str] | None = None) -> None:
     start_order_job(spark, profile).awaitTermination()
 
 
-if __name__ == "__main__":
-    main()
-
-
 def archive_replay_totals(spark: SparkSession, files_glob: str,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Running per-second totals of archived JSON-lines files replayed as a stream.
@@ -320,3 +328,7 @@ def archive_replay_totals(spark: SparkSession, files_glob: str,
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .load(files_glob).select("value"))
     return order_totals(archive_line_stream(lines), grain=SECOND, keep_exact=True)
+
+
+if __name__ == "__main__":
+    main()
