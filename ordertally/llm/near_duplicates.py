@@ -6,7 +6,9 @@ that are alike share a long prefix in some of them and come to lie together.
 Regions of each order that share at least a minimal prefix are searched, the
 larger ones in stretches of neighbours, which share longer prefixes the denser
 the region is. The likeliest partners there are candidates; links are then
-confirmed on the full sets.
+confirmed on the full sets. They join most texts into their groups. Last, in each
+region that still holds several groups, every text is compared with those of
+other groups, so that a weak link between two dense groups is found as well.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ ORDERS, DEPTH, LEAST_PREFIX = 16, 8, 4
 SIGNATURE = ORDERS * DEPTH
 # Neighbours compared with each other at once in a region.
 STRETCH = 1024
-# Likeliest partners kept for each text of a stretch, besides its centre.
+# Likeliest partners that each text of a stretch tries first, besides its centre.
 PARTNERS = 8
 # Signatures estimate the similarity with a standard error of 0.03; partners
 # are kept from four such errors below the threshold.
@@ -104,15 +106,22 @@ def _stretch_partners(nodes: np.ndarray, sketches: np.ndarray, least: float) ->
     return np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b]), alike[a, b]
 
 
+def _part(length: int) -> Column:
+    """The first values that order ``number`` sorts a ``signature`` by."""
+    return F.expr(f"substring(signature, number * {4 * DEPTH} + 1, {4 * length})")
+
+
+def _regions(nodes: DataFrame) -> DataFrame:
+    """The region of each node in every order."""
+    number = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number")
+    return nodes.select("node", "signature", number).select(
+        "node", "number", F.xxhash64("number", _part(LEAST_PREFIX)).alias("region"))
+
+
 def candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Likely partners ``a < b`` with the number of equal signature values, ``alike``,
     for ``nodes`` (``node, signature, sketch``)."""
-    def part(length: int) -> Column:
-        return F.expr(f"substring(signature, number * {4 * DEPTH} + 1, {4 * length})")
-
-    number = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number")
-    regions = nodes.select("node", "signature", number).select(
-        "node", "number", F.xxhash64("number", part(LEAST_PREFIX)).alias("region"))
+    regions = _regions(nodes)
     # Most regions hold a single text. Only the others are sorted, and only for
     # them do signatures travel. Both sides grow with the corpus, so the joins
     # are merge joins at any size.
@@ -121,7 +130,7 @@ def candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     numbers = (regions.join(shared.hint("merge"), "region", "left_semi").groupBy("node")
                .agg(F.collect_list("number").alias("numbers")))
     entries = nodes.join(numbers.hint("merge"), "node").withColumn("number", F.explode("numbers")).select(
-        "node", "sketch", F.concat(F.unhex(F.lpad(F.hex("number"), 2, "0")), part(DEPTH)).alias("key"))
+        "node", "sketch", F.concat(F.unhex(F.lpad(F.hex("number"), 2, "0")), _part(DEPTH)).alias("key"))
     prefix = 1 + 4 * LEAST_PREFIX
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +176,70 @@ def candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
             .groupBy("a", "b").agg(F.max("alike").alias("alike")))
 
 
+def pairs_across(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """All likely pairs ``a < b`` of one region whose ends are in different components.
+
+    The largest component of a region needs no comparison with itself. All other
+    texts of the region, the outsiders, are compared with every text there, both
+    dealt out in blocks, so that no task holds a large region.
+    """
+    placed = _regions(nodes).join(components.hint("merge"), "node", "left").select(
+        "region", "node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
+    regions = (sizes.groupBy("region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"),
+        F.sum("n").alias("texts")).where("texts > inside")
+        .select("region", "main", F.ceil(F.col("texts") / STRETCH).alias("blocks"),
+                F.ceil((F.col("texts") - F.col("inside")) / STRETCH).alias("outsider_blocks")))
+    members = materialise(placed.join(regions.hint("merge"), "region"), "mixed-regions")
+
+    def dealt(rows: DataFrame, outsider: bool) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        own, other = ("outsider_blocks", "blocks") if outsider else ("blocks", "outsider_blocks")
+        rows = rows.select("node", "component", "region", F.pmod(F.xxhash64("node"), own).alias("own"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other"))
+        block, outsider_block = ("other", "own") if outsider else ("own", "other")
+        return rows.select("node", "component", F.lit(outsider).alias("outsider"),
+                           F.xxhash64("region", block, outsider_block).alias("place"))
+
+    entries = dealt(members, False).union(dealt(members.where("component <> main"), True))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table) -> pa.RecordBatch:
+            place, ids, component = (table[c].to_numpy() for c in ("place", "node", "component"))
+            outsider = table["outsider"].to_numpy()
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            found = [np.empty((0, 2), np.int64)]
+            for begin, end in zip(starts, [*starts[1:], len(ids)]):
+                rows = np.arange(begin, end)
+                inside = rows[~outsider[begin:end]]
+                for one in rows[outsider[begin:end]]:
+                    others = inside[component[inside] != component[one]]
+                    alike = np.count_nonzero(sketches[others] == sketches[one], axis=1)
+                    others = ids[others[alike >= (threshold - MARGIN) * SIGNATURE]]
+                    found.append(np.stack([np.minimum(others, ids[one]), np.maximum(others, ids[one])], 1))
+            rows = np.unique(np.concatenate(found), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=["a", "b"])
+
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]) if waiting else table
+            # The last place may go on in the next batch.
+            place = table["place"].to_numpy()
+            keep = int(np.searchsorted(place, place[-1]))
+            waiting = table.slice(keep)
+            if keep:
+                yield pairs(table.slice(0, keep))
+        if waiting:
+            yield pairs(waiting)
+
+    return (entries.join(nodes.select("node", "sketch").hint("merge"), "node")
+            .repartition("place").sortWithinPartitions("place")
+            .mapInArrow(search, "a long, b long").distinct())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose full sets are alike: 100 * common >= threshold * united."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +257,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node`` and its ``shingles`` for every end of ``pairs``."""
+    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            shingles, before = shingle_sets(part["text"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(
+                [shingles[i:j].tobytes() for i, j in zip(before[:-1], before[1:])], pa.binary())],
+                names=["node", "shingles"])
+
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(ends.hint("merge"), "doc_id", "left_semi")
+            .mapInArrow(collect_sets, "node long, shingles binary"))
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components that are left when ``links`` join some of them."""
+    links = materialise(links, "links")
+    if links.isEmpty():
+        return components
+    links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
+    return materialise(connected_components(links), "components")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -201,17 +297,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     nodes = materialise(nodes, "signature-nodes")
     pairs = materialise(candidate_pairs(nodes.drop("low", "high"), threshold / 100), "candidate-pairs")
 
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            shingles, before = shingle_sets(part["text"])
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(
-                [shingles[i:j].tobytes() for i, j in zip(before[:-1], before[1:])], pa.binary())],
-                names=["node", "shingles"])
-
-    sets = materialise(docs.select(F.col("doc_id").cast("long"), "text").join(ends.hint("merge"), "doc_id", "left_semi")
-                       .mapInArrow(collect_sets, "node long, shingles binary"), "shingle-sets")
+    sets = materialise(_shingle_sets(docs, pairs), "shingle-sets")
 
     # The likeliest partner of each text links most of them. What is left is
     # confirmed only where it could join two components.
@@ -223,9 +309,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     side = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
     apart = (pairs.join(likeliest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
              .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
-    more = materialise(_confirmed(apart, sets, threshold), "links")
-    found = materialise(connected_components(found.select(
-        F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "components")
+    found = _joined(found, _confirmed(apart, sets, threshold))
+    across = materialise(pairs_across(nodes, found, threshold / 100).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    found = _joined(found, _confirmed(across, materialise(_shingle_sets(docs, across), "shingle-sets"), threshold))
 
     named = nodes.select("low", "high", "node").join(found, "node", "left").select(
         "low", "high", F.coalesce("component", "node").alias("component"))
