@@ -8,7 +8,9 @@ places, and neighbouring strings mostly share theirs, so a text falls into a few
 runs of strings with one anchor each. Runs whose bytes occur elsewhere as a
 whole repeat entirely. The others meet the different runs with their anchor,
 and only there suffixes are sorted: by multikey quicksort to a shallow depth,
-then by blind tries where long common prefixes remain.
+then by blind tries where long common prefixes remain. An anchor with more runs
+than one task should sort, such as that of a passage found in every other text,
+has its strings dealt out to all tasks by their hash instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ LENGTH = 400
 ANCHOR = 100
 # Suffixes that agree so far go to a blind trie.
 SHALLOW = 32
+# Different runs with one anchor that a task sorts together; about 10 MB.
+SORTED_TOGETHER = 16_384
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -45,6 +49,13 @@ def _window_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[size - 1:size - 1 + count])
 
 
+def _substring_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each start on."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * _powers(int(BASE), len(data))[:-1], out=sums[1:])
+    return mix((sums[starts + length] - sums[starts]) * _powers(pow(int(BASE), -1, 2 ** 64), len(data))[starts])
+
+
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The runs of strings with one anchor, of all texts.
 
@@ -225,10 +236,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .select("row_id", "begin", "end"))
 
     # Different runs with one anchor: fetch their bytes, one copy of each.
-    several = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = (contents.join(several, "anchor", "left_semi").select("anchor", "copies", "first.*")
-              .groupBy("row_id").agg(F.collect_list(F.struct("anchor", "copies", "begin", "end", "at", "last"))
-                                     .alias("runs")))
+    several = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+
+    def wanted(anchors: DataFrame) -> DataFrame:
+        return (contents.join(anchors.select("anchor"), "anchor", "left_semi").select("anchor", "copies", "first.*")
+                .groupBy("row_id").agg(F.collect_list(F.struct("anchor", "copies", "begin", "end", "at", "last"))
+                                       .alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -242,7 +255,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     fields = {"anchor": pa.int64(), "known": pa.bool_(), "row_id": pa.int64(), "begin": pa.int64(),
               "at": pa.int64(), "last": pa.int64(), "run": pa.binary()}
-    cuts = docs.join(wanted, "row_id").mapInArrow(
+    cuts = docs.join(wanted(several.where(F.col("n") <= SORTED_TOGETHER)), "row_id").mapInArrow(
         cut, "anchor long, known boolean, row_id long, begin long, at long, last long, run binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +276,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     parts = (cuts.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare, "row_id long, begin long, end long"))
-    return whole.union(parts)
+    return whole.union(parts).union(_crowded_parts(docs.join(
+        wanted(several.where(F.col("n") > SORTED_TOGETHER)), "row_id")))
+
+
+def _crowded_parts(docs: DataFrame) -> DataFrame:
+    """What repeats among the ``runs`` of ``docs``, string by string.
+
+    A string repeats when its hash occurs twice. Counting combines equal strings
+    before they travel, so a passage of very many texts burdens no single task.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            data, offsets = utf8(part["text"])
+            rows = [(row, origin, r["begin"], r["last"] + 1, r["copies"] > 1) for row, origin, runs in zip(
+                part["row_id"].to_pylist(), offsets.tolist(), part["runs"].to_pylist()) for r in runs]
+            row, origin, begin, end, known = (np.array(c) for c in zip(*rows))
+            count = end - begin
+            start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - begin, count)
+            strings = _substring_hashes(data, start + np.repeat(origin, count), LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (strings.view(np.int64), np.repeat(row, count), start, np.repeat(known, count))],
+                names=["string", "row_id", "begin", "known"])
+
+    strings = materialise(docs.mapInArrow(deal, "string long, row_id long, begin long, known boolean"),
+                          "crowded-strings")
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return (strings.where("not known").join(repeated.hint("merge"), "string", "left_semi")
+            .select("row_id", "begin", (F.col("begin") + LENGTH).alias("end")))
 
 
 def _span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:

@@ -7,6 +7,10 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from ordertally.llm import near_duplicates as module
+from ordertally.llm import repeated_passages
 from ordertally.llm.graph import connected_components
 from ordertally.llm.near_duplicates import keep_one_of_each, near_duplicates
 from ordertally.llm.repeated_passages import LENGTH, drop_repeats, longest_shared, without_repeats
@@ -52,6 +56,21 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert [r.component_id for r in rows] == _groups(texts, threshold)
 
 
+@pytest.mark.parametrize("stretch", [1024, 16])
+def test_a_weak_link_joins_two_dense_groups(spark, monkeypatch, stretch):
+    monkeypatch.setattr(module, "STRETCH", stretch)
+    one = made_up_text(1, 400).split()
+    # The other group differs in a passage of 28 words: 368 of 432 shingles in common.
+    other = one[:100] + made_up_text(2, 28).split() + one[128:]
+    texts = [" ".join(words[:at] + [f"w{at}"] + words[at + 1:]) if at else " ".join(words)
+             for words in (one, other) for at in [0, *range(300, 390, 2)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.component_id for r in near_duplicates(docs, 85).orderBy("doc_id").collect()]
+    assert found == _groups(texts, 85) == [0] * len(texts)
+    apart = [r.component_id for r in near_duplicates(docs, 86).orderBy("doc_id").collect()]
+    assert apart == _groups(texts, 86) and len(set(apart)) == 2
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     rows = {r.doc_id: r for r in near_duplicates(odd_documents).collect()}
     assert [rows[i].n_shingles for i in range(len(ODD_TEXTS))] == [len(_shingles(t)) for t in ODD_TEXTS]
@@ -77,7 +96,9 @@ def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]
             for t, c in zip(data, covered)]
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("together", [repeated_passages.SORTED_TOGETHER, 5, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_passages, "SORTED_TOGETHER", together)
     rng = random.Random(5)
 
     def noise(length: int) -> str:
