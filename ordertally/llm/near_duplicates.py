@@ -13,7 +13,7 @@ other groups, so that a weak link between two dense groups is found as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -176,8 +176,27 @@ def candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
             .groupBy("a", "b").agg(F.max("alike").alias("alike")))
 
 
-def pairs_across(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """All likely pairs ``a < b`` of one region whose ends are in different components.
+def _by_place(judge: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Have ``judge`` see all rows of one ``place`` together, for rows sorted by it."""
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]) if waiting else table
+            place = table["place"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            # The last place may go on in the next batch.
+            for begin, end in zip(starts[:-1], starts[1:]):
+                yield from judge(table.slice(begin, end - begin)).to_batches()
+            waiting = table.slice(starts[-1])
+        if waiting:
+            yield from judge(waiting).to_batches()
+
+    return judged
+
+
+def links_across(docs: DataFrame, nodes: DataFrame, components: DataFrame, threshold: int) -> DataFrame:
+    """Links ``a, b`` between texts of one region that are in different components.
 
     The largest component of a region needs no comparison with itself. All other
     texts of the region, the outsiders, are compared with every text there, both
@@ -204,40 +223,43 @@ def pairs_across(nodes: DataFrame, components: DataFrame, threshold: float) -> D
 
     entries = dealt(members, False).union(dealt(members.where("component <> main"), True))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            place, ids, component = (table[c].to_numpy() for c in ("place", "node", "component"))
-            outsider = table["outsider"].to_numpy()
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-            found = [np.empty((0, 2), np.int64)]
-            for begin, end in zip(starts, [*starts[1:], len(ids)]):
-                rows = np.arange(begin, end)
-                inside = rows[~outsider[begin:end]]
-                for one in rows[outsider[begin:end]]:
-                    others = inside[component[inside] != component[one]]
-                    alike = np.count_nonzero(sketches[others] == sketches[one], axis=1)
-                    others = ids[others[alike >= (threshold - MARGIN) * SIGNATURE]]
-                    found.append(np.stack([np.minimum(others, ids[one]), np.maximum(others, ids[one])], 1))
-            rows = np.unique(np.concatenate(found), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=["a", "b"])
-
-        waiting = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([waiting, table]) if waiting else table
-            # The last place may go on in the next batch.
-            place = table["place"].to_numpy()
-            keep = int(np.searchsorted(place, place[-1]))
-            waiting = table.slice(keep)
-            if keep:
-                yield pairs(table.slice(0, keep))
-        if waiting:
-            yield pairs(waiting)
-
-    return (entries.join(nodes.select("node", "sketch").hint("merge"), "node")
-            .repartition("place").sortWithinPartitions("place")
-            .mapInArrow(search, "a long, b long").distinct())
+    def likely(table: pa.Table) -> pa.Table:
+        """The texts that seem to be linked with one of another component."""
+        component, outsider = table["component"].to_numpy(), table["outsider"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(component), -1)
+        inside, wanted = np.flatnonzero(~outsider), np.zeros(len(component), bool)
+        for one in np.flatnonzero(outsider):
+            others = inside[component[inside] != component[one]]
+            alike = np.count_nonzero(sketches[others] == sketches[one], axis=1)
+            others = others[alike >= (threshold / 100 - MARGIN) * SIGNATURE]
+            wanted[others] = True
+            wanted[one] = len(others) > 0
+        return table.drop_columns(["sketch"]).filter(pa.array(wanted))
+
+    def linked(table: pa.Table) -> pa.Table:
+        """For each outsider one link, if there is any, with each other component."""
+        ids, component, outsider = (table[c].to_numpy() for c in ("node", "component", "outsider"))
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        inside = np.flatnonzero(~outsider)
+        found = [np.empty((0, 2), np.int64)]
+        if len(inside):
+            sizes = np.array([len(sets[k]) for k in inside])
+            shingles, before = np.concatenate([sets[k] for k in inside]), np.cumsum(sizes) - sizes
+            for one in np.flatnonzero(outsider):
+                at = np.minimum(np.searchsorted(sets[one], shingles), len(sets[one]) - 1)
+                common = np.add.reduceat(sets[one][at] == shingles, before, dtype=np.int64)
+                near = 100 * common >= threshold * (sizes + len(sets[one]) - common)
+                others = inside[near & (component[inside] != component[one])]
+                others = ids[others[np.unique(component[others], return_index=True)[1]]]
+                found.append(np.stack([np.full(len(others), ids[one]), others], 1))
+        return pa.table([pa.array(c) for c in np.concatenate(found).T], names=["a", "b"])
+
+    columns = "node long, component long, outsider boolean, place long"
+    seen = materialise(entries.join(nodes.select("node", "sketch").hint("merge"), "node")
+                       .repartition("place").sortWithinPartitions("place").mapInArrow(_by_place(likely), columns),
+                       "likely-across")
+    return (seen.join(_shingle_sets(docs, seen.select("node")).hint("merge"), "node")
+            .repartition("place").sortWithinPartitions("place").mapInArrow(_by_place(linked), "a long, b long"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -257,8 +279,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``node`` and its ``shingles`` for every end of ``pairs``."""
+def _shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its ``shingles`` for each of ``nodes``, once."""
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             shingles, before = shingle_sets(part["text"])
@@ -266,8 +288,8 @@ def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 [shingles[i:j].tobytes() for i, j in zip(before[:-1], before[1:])], pa.binary())],
                 names=["node", "shingles"])
 
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(ends.hint("merge"), "doc_id", "left_semi")
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
             .mapInArrow(collect_sets, "node long, shingles binary"))
 
 
@@ -297,7 +319,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     nodes = materialise(nodes, "signature-nodes")
     pairs = materialise(candidate_pairs(nodes.drop("low", "high"), threshold / 100), "candidate-pairs")
 
-    sets = materialise(_shingle_sets(docs, pairs), "shingle-sets")
+    sets = materialise(_shingle_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), "shingle-sets")
 
     # The likeliest partner of each text links most of them. What is left is
     # confirmed only where it could join two components.
@@ -310,8 +332,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     apart = (pairs.join(likeliest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
              .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
     found = _joined(found, _confirmed(apart, sets, threshold))
-    across = materialise(pairs_across(nodes, found, threshold / 100).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    found = _joined(found, _confirmed(across, materialise(_shingle_sets(docs, across), "shingle-sets"), threshold))
+    found = _joined(found, links_across(docs, nodes, found, threshold))
 
     named = nodes.select("low", "high", "node").join(found, "node", "left").select(
         "low", "high", F.coalesce("component", "node").alias("component"))
