@@ -349,6 +349,20 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, threshold: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that have an earlier near duplicate."""
-    dropped = near_duplicates(docs, threshold).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs``, all columns, of each group of near duplicates: the first by ``doc_id``.
+
+    Rows are judged by their texts, so of rows with the same ``doc_id`` and text
+    one stays, too. Texts without words are alike only where the ``doc_id`` is.
+    """
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    # Written once, so that every later step sees the same numbers.
+    rows = materialise(docs.select(F.monotonically_increasing_id().alias("number"), columns.alias("columns")),
+                       "numbered-rows")
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("columns.text").alias("text")), threshold)
+    found = found.select(F.col("doc_id").alias("number"), "n_shingles", "component_id").join(
+        rows.select("number", F.col("columns.doc_id").alias("doc_id")), "number")
+    blank = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = found.groupBy(F.when(blank, F.col("doc_id")).alias("blank"),
+                          F.when(~blank, F.col("component_id")).alias("component")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("columns.*")

@@ -80,6 +80,16 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    text = made_up_text(4, 200)
+    rows = [(1, text, "a"), (1, text, "a"), (2, text + " end", "b"), (3, made_up_text(5, 200), "c"),
+            (3, made_up_text(6, 200), "d"), (4, "", "e"), (4, "", "e"), (5, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = keep_one_of_each(docs)
+    assert sorted(map(tuple, left.collect())) == sorted({*rows} - {rows[2]})
+    assert sorted(map(tuple, drop_repeats(left.where("doc_id < 3")).collect())) == rows[:1]
+
+
 def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
     data = [(t or "").encode() for t in texts]
     starts = defaultdict(list)
