@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out of the texts that occur twice or more."""
-    return drop_repeats(docs)
+    """Cut passages of more than 50 words out of the texts that occur twice or more."""
+    return drop_repeats(docs, words=51)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

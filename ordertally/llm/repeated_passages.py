@@ -1,9 +1,9 @@
 """Removal of passages that occur twice or more, by deep-shallow suffix sorting.
 
-A byte goes when some string of ``LENGTH`` bytes that covers it also starts
+A byte goes when some string of a given length that covers it also starts
 anywhere else. To find those strings without sorting every suffix of the
-corpus, each string is filed under its anchor: the substring of ``ANCHOR``
-bytes in it with the smallest hash. Equal strings have equal anchors at equal
+corpus, each string is filed under its anchor: the substring of a quarter of
+its length with the smallest hash. Equal strings have equal anchors at equal
 places, and neighbouring strings mostly share theirs, so a text falls into a few
 runs of strings with one anchor each. Runs whose bytes occur elsewhere as a
 whole repeat entirely. The others meet the different runs with their anchor,
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ordertally.llm.tables import materialise, read_table, slices, utf8
 from ordertally.llm.words import BASE, BYTE_CODES, mix
 
+# Bytes from which on a passage counts, unless told otherwise.
 LENGTH = 400
-ANCHOR = 100
 # Suffixes that agree so far go to a blind trie.
 SHALLOW = 32
 # Different runs with one anchor that a task sorts together; about 10 MB.
@@ -56,31 +56,32 @@ def _substring_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.n
     return mix((sums[starts + length] - sums[starts]) * _powers(pow(int(BASE), -1, 2 ** 64), len(data))[starts])
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """The runs of strings with one anchor, of all texts.
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> dict[str, np.ndarray]:
+    """The runs of strings of ``length`` bytes with one anchor, of all texts.
 
     For each run: number of its ``text``, ``begin`` of the first string, ``end`` of
     the last, place of the anchor (``at``), first place after which no string of
     the run starts (``last``), and hashes of the anchor and of the run's bytes.
     """
     names = ["text", "begin", "end", "at", "last", "anchor", "content"]
-    if len(data) < LENGTH:
+    anchor = max(length // 4, 1)
+    if len(data) < length:
         return dict.fromkeys(names, np.empty(0, np.int64))
     powers, inverse = _powers(int(BASE), len(data)), _powers(pow(int(BASE), -1, 2 ** 64), len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers[:-1], out=sums[1:])
-    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(data) - ANCHOR + 1])
+    hashes = mix((sums[anchor:] - sums[:-anchor]) * inverse[:len(data) - anchor + 1])
     # The place in the lower bits tells which anchor won, the first among equals.
     low = np.uint64(2 ** len(data).bit_length() - 1)
     places = np.arange(len(hashes), dtype=np.uint64)
-    at = (_window_minimum((hashes & ~low) | places, LENGTH - ANCHOR + 1) & low).astype(np.int64)
+    at = (_window_minimum((hashes & ~low) | places, length - anchor + 1) & low).astype(np.int64)
     start = np.arange(len(at))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
-    inside = start + LENGTH <= offsets[1:][text]
+    inside = start + length <= offsets[1:][text]
     start, at, text = start[inside], at[inside], text[inside]
     first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     last = np.append(first[1:], len(start))[:len(first)] - 1
-    begin, end, at, text = start[first], start[last] + LENGTH, at[first], text[first]
+    begin, end, at, text = start[first], start[last] + length, at[first], text[first]
     content = mix((sums[end] - sums[begin]) * inverse[begin] + (at - begin).astype(np.uint64) * BASE
                   + (end - begin).astype(np.uint64))
     origin = offsets[text]
@@ -191,8 +192,8 @@ def _parting_depths(lefts: list[bytes]) -> list[set[int]]:
     return depths
 
 
-def repeated_parts(runs: list[tuple[bytes, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """What repeats among different runs with the same anchor.
+def repeated_parts(runs: list[tuple[bytes, int, int]], length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
+    """What repeats for ``length`` bytes or more among different runs with the same anchor.
 
     A run is its bytes, the place of the anchor, and the last place where a
     string may start. Gives the run's number, begin and end. Only suffixes that
@@ -202,16 +203,16 @@ def repeated_parts(runs: list[tuple[bytes, int, int]]) -> Iterator[tuple[int, in
     depths = _parting_depths([run[:at][::-1] for run, at, _ in runs])
     starts = [(number, at - depth) for number, (_, at, last) in enumerate(runs)
               for depth in depths[number] if at - depth <= last]
-    shared = longest_shared([runs[number][0][start:] for number, start in starts])
-    for which, length in shared.items():
+    shared = longest_shared([runs[number][0][start:] for number, start in starts], length)
+    for which, size in shared.items():
         number, start = starts[which]
-        yield number, start, start + length
+        yield number, start, start + size
 
 
-def _runs(docs: DataFrame) -> DataFrame:
+def _runs(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            runs = anchored_runs(*utf8(part["text"]))
+            runs = anchored_runs(*utf8(part["text"]), length)
             text = runs.pop("text")
             yield pa.RecordBatch.from_arrays(
                 [part["row_id"].take(pa.array(text)), *(pa.array(c, pa.int64()) for c in runs.values())],
@@ -220,12 +221,13 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "row_id long, begin long, end long, at long, last long, anchor long, content long")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Parts ``row_id, begin, end`` of the texts (``row_id, text``) that repeat.
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Parts ``row_id, begin, end`` of the texts (``row_id, text``) that repeat
+    for ``length`` bytes or more.
 
     Places count bytes. Parts may overlap.
     """
-    runs = materialise(_runs(docs), "anchored-runs")
+    runs = materialise(_runs(docs, length), "anchored-runs")
     # Most anchors occur once, and so does everything around them.
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     runs = materialise(runs.join(shared.hint("merge"), "anchor", "left_semi"), "shared-runs")
@@ -260,7 +262,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(group: list[tuple]) -> list[tuple[int, int, int]]:
-            parts = repeated_parts([(g[6], g[4], g[5]) for g in group]) if len(group) > 1 else ()
+            parts = repeated_parts([(g[6], g[4], g[5]) for g in group], length) if len(group) > 1 else ()
             return [(group[n][2], group[n][3] + b, group[n][3] + e) for n, b, e in parts if not group[n][1]]
 
         group: list[tuple] = []
@@ -277,10 +279,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = (cuts.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare, "row_id long, begin long, end long"))
     return whole.union(parts).union(_crowded_parts(docs.join(
-        wanted(several.where(F.col("n") > SORTED_TOGETHER)), "row_id")))
+        wanted(several.where(F.col("n") > SORTED_TOGETHER)), "row_id"), length))
 
 
-def _crowded_parts(docs: DataFrame) -> DataFrame:
+def _crowded_parts(docs: DataFrame, length: int) -> DataFrame:
     """What repeats among the ``runs`` of ``docs``, string by string.
 
     A string repeats when its hash occurs twice. Counting combines equal strings
@@ -294,7 +296,7 @@ def _crowded_parts(docs: DataFrame) -> DataFrame:
             row, origin, begin, end, known = (np.array(c) for c in zip(*rows))
             count = end - begin
             start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - begin, count)
-            strings = _substring_hashes(data, start + np.repeat(origin, count), LENGTH)
+            strings = _substring_hashes(data, start + np.repeat(origin, count), length)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) for c in (strings.view(np.int64), np.repeat(row, count), start, np.repeat(known, count))],
                 names=["string", "row_id", "begin", "known"])
@@ -303,7 +305,7 @@ def _crowded_parts(docs: DataFrame) -> DataFrame:
                           "crowded-strings")
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     return (strings.where("not known").join(repeated.hint("merge"), "string", "left_semi")
-            .select("row_id", "begin", (F.col("begin") + LENGTH).alias("end")))
+            .select("row_id", "begin", (F.col("begin") + length).alias("end")))
 
 
 def _span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -322,16 +324,17 @@ def _removed(spans: list[dict] | None) -> list[tuple[int, int]]:
     return joined
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` (with ``row_id`` and ``text``) and the ``spans`` to remove from each."""
-    spans = materialise(repeated_spans(docs.select("row_id", "text")), "repeated-spans")
+    spans = materialise(repeated_spans(docs.select("row_id", "text"), length), "repeated-spans")
     spans = spans.groupBy("row_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return docs.join(spans, "row_id", "left")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
 
+    Passages of ``length`` bytes or more that repeat are removed.
     A NULL text counts as an empty one. A repeated row repeats all its passages.
     Rows need distinct ids; further columns are ignored.
     """
@@ -350,7 +353,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("row_id"), "text")
-    return _with_spans(rows).mapInArrow(
+    return _with_spans(rows, length).mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -359,19 +362,28 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return without_repeats(read_table(spark, sf_dir, "documents"))
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs``, all columns, with repeated passages cut out of ``text``.
 
+    A passage counts from ``length`` bytes on and, if ``words`` is given, also
+    from so many words on, however short they are.
     ``n_chars``, if there, follows. A character that is cut in the middle goes as
     a whole. Rows without a ``doc_id`` stay as they are.
     """
+    # So many words of one letter, with a space between them, are the shortest.
+    least = min(length, 2 * words - 1) if words else length
+
+    def long_enough(passage: bytes) -> bool:
+        return len(passage) >= length or (words is not None and len(passage.split()) >= words)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = []
             for text, spans in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
                 if spans:
                     data, at, kept = text.encode(), 0, []
-                    for begin, end in [*_removed(spans), (len(data), len(data))]:
+                    removed = [(b, e) for b, e in _removed(spans) if long_enough(data[b:e])]
+                    for begin, end in [*removed, (len(data), len(data))]:
                         kept.append(data[at:begin].decode(errors="ignore"))
                         at = end
                     text = "".join(kept)
@@ -380,7 +392,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col("doc_id").cast("long").alias("row_id"), "text")
-    found = _with_spans(rows)
+    found = _with_spans(rows, least)
     rest = found.select("row", "text", "spans").mapInArrow(cut, found.select("row", "text").schema)
     rest = rest.withColumn("row", F.col("row").withField("text", F.col("text")))
     if "n_chars" in docs.columns:

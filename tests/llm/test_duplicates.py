@@ -132,6 +132,16 @@ def test_repeated_passages_of_odd_rows(odd_documents, no_documents):
     assert without_repeats(no_documents).count() == 0
 
 
+def test_short_passages_go_by_their_words(spark):
+    passage, fewer = " ".join("abcdefghijklmnopq" * 3), made_up_text(7, 40)
+    texts = [f"{made_up_text(i, 30)} | {part} | {made_up_text(i + 50, 30)}"
+             for i, part in enumerate([passage, passage, fewer, fewer])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.text for r in drop_repeats(docs, words=51).orderBy("doc_id").collect()]
+    assert not any(passage in text for text in left) and left[2:] == texts[2:]
+    assert [r.text for r in drop_repeats(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_suffixes_share_what_a_sorted_list_says():
     rng = random.Random(9)
     suffixes = [bytes(rng.choices(b"ab", k=rng.randint(0, 90))) for _ in range(60)] + [b"a" * 80, b"a" * 90, b"a" * 90]
