@@ -9,7 +9,6 @@ them together by the same rule.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,8 @@ FAN_IN = 8
 # The most open sequences that a task hands on, emptiest first. Two sequences
 # over half full never fit together, so the full ones have little to gain.
 HANDED_ON = 4096
-# Pieces packed together in the first round; bounds a task's memory.
-PIECES_AT_ONCE = 200_000
+# Pieces and bytes of ids packed together in the first round; bound a task's memory.
+PIECES_AT_ONCE, BYTES_AT_ONCE = 200_000, 32_000_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,35 +66,36 @@ def _document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     end = pack_ids([end_id])
 
     def packed(rows: list[tuple], task: int, first_bin: int) -> tuple[pa.RecordBatch, int]:
-        doc, piece, start, length, crc = zip(*rows)
+        doc, piece, start, length, ids = zip(*rows)
         bins, offsets, filled = best_fit(np.array(length), capacity)
-        columns = [doc, piece, start, length, crc, np.full(len(rows), task),
+        columns = [doc, piece, start, length, ids, np.full(len(rows), task),
                    (task << 33) + first_bin + bins, offsets, filled[bins]]
-        types = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), *[pa.int64()] * 3]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), *[pa.int64()] * 3]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)],
-            names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "bin", "offset", "filled"],
+            names=["doc_id", "piece", "start", "length", "ids", "task", "bin", "offset", "filled"],
         ), first_bin + len(filled)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = worker_table(name, lambda: PieceTable(tokenizer.value, pack_ids))
-        rows, bins, task = [], 0, 0
+        rows, held, bins, task = [], 0, 0, 0
         for part in slices(batches):
             task = part["task"][0].as_py()
             for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                 ids = b"".join([*table.values_of(text or ""), end])
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     cut = ids[at:at + 4 * capacity]
-                    rows.append((doc, k, at // 4, len(cut) // 4, zlib.crc32(cut)))
-            if len(rows) >= PIECES_AT_ONCE:
+                    rows.append((doc, k, at // 4, len(cut) // 4, cut))
+                held += len(ids)
+            if len(rows) >= PIECES_AT_ONCE or held >= BYTES_AT_ONCE:
                 batch, bins = packed(rows, task, bins)
-                rows = []
+                rows, held = [], 0
                 yield batch
         if rows:
             yield packed(rows, task, bins)[0]
 
     return (docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
-            .mapInArrow(pack, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+            .mapInArrow(pack, "doc_id long, piece int, start long, length long, ids binary, "
                               "task int, bin long, offset long, filled long"))
 
 
@@ -125,13 +125,13 @@ def _merge_round(open_bins: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """A place in some training sequence for the ids of every row of ``docs``.
+    """The ids of every row of ``docs`` and their place in some training sequence.
 
     A document is its text's ids (NULL text: none) and ``end_id``. Those longer
     than ``capacity`` are cut into pieces of that length, the last may be
     shorter; no other is cut. Result, one row per piece: ``doc_id, piece, start,
-    length, ids_crc32, sequence_id, offset``. Sequences are filled from 0
-    without gaps. Repeated rows are packed again; further columns are ignored.
+    length, ids, sequence_id, offset``, with ``ids`` as little-endian 32-bit
+    numbers. Sequences are filled from 0 without gaps. Repeated rows are packed again; further columns are ignored.
     """
     pieces = materialise(_document_pieces(docs, tokenizer_path, end_id, capacity), "packed-pieces")
     first = pieces.groupBy("task", "bin").agg(F.first("filled").alias("filled"))
@@ -149,12 +149,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
                                                  F.col("into_filled").alias("filled")).distinct())
         tasks = -(-tasks // FAN_IN)
     return pieces.join(moves, "bin", "left").select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        "doc_id", "piece", "start", "length", "ids",
         F.coalesce("sequence_id", "bin").alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, sf_dir, "documents"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

@@ -60,9 +60,9 @@ def test_packing_places_every_piece_without_gaps(odd_documents, no_documents):
     expected = []
     for doc, text in enumerate([*ODD_TEXTS, ODD_TEXTS[-1]]):
         ids = [*_ids("word_bpe_49k.json", text), 1]
-        expected += [(min(doc, len(ODD_TEXTS) - 1), k, at, _crc(ids[at:at + capacity]))
+        expected += [(min(doc, len(ODD_TEXTS) - 1), k, at, ids[at:at + capacity])
                      for k, at in enumerate(range(0, len(ids), capacity))]
-    assert sorted((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == sorted(expected)
+    assert sorted((r.doc_id, r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == sorted(expected)
     sequences: dict[int, list] = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
