@@ -2,8 +2,9 @@
 
 Every vector is filed in the list of its nearest centroid, and vectors near a
 boundary in the lists beyond it too. Centroids are found through a graph that
-links each to those around it. A query reads the lists whose centroids are
-hardly farther away than the nearest one. Long lists are dealt out in blocks of
+links each to those around it. A query reads the lists of the nearest centroids:
+as many as some queries, compared with every vector, need to find nearly all of
+their true neighbours. Long lists are dealt out in blocks of
 bounded size, so that no task ever holds a whole hot list.
 """
 
@@ -27,8 +28,9 @@ LIST_SIZE, MOST_CENTROIDS = 256, 16_384
 BLOCK = 4096
 # A vector is filed in up to so many lists, those within this distance ratio.
 COPIES, FILED_WITHIN = 4, 1.05
-# A query reads up to so many lists, those within this distance ratio.
-READ, READ_WITHIN = 48, 1.6
+# Queries compared with every vector, and the share of their neighbours that the
+# lists read must hold.
+PROBES, FOUND = 256, 0.95
 GRAPH_LINKS, SEARCH_WIDTH = 24, 64
 
 
@@ -101,6 +103,10 @@ class Centroids:
         limit = nearest[0][0] * within ** 2 + 1e-12
         return np.array([c for d, c in nearest if d <= limit])
 
+    def order(self, vectors: np.ndarray) -> np.ndarray:
+        """All centroids for each vector, nearest first."""
+        return self._distances(vectors, self.points).argsort(1, kind="stable")
+
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Vectors with one more component that makes all equally long, so that the
@@ -109,14 +115,51 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], 1)
 
 
+def _directed(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries among lifted vectors. Only their direction matters: all get the common length."""
+    queries = queries * (longest / np.linalg.norm(queries, axis=1))[:, None]
+    return np.concatenate([queries, np.zeros((len(queries), 1))], 1)
+
+
+def _lists_to_read(known: DataFrame, filed: DataFrame, queries: DataFrame, centroids: Centroids,
+                   longest: float, count: int) -> int:
+    """How many of its nearest lists a query reads to find the share ``FOUND`` of its neighbours."""
+    probes = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "vector").toArrow()
+    if not probes.num_rows:
+        return 1
+    own, points = probes["vec_id"].to_numpy(), np.stack(probes["vector"].to_numpy())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch["vec_id"].to_numpy()
+            scores = points @ np.stack(batch["vector"].to_numpy(zero_copy_only=False)).T
+            scores[own[:, None] == ids] = -np.inf
+            best = np.argsort(-scores, axis=1)[:, :count]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.arange(len(own)), best.shape[1])), pa.array(ids[best].ravel()),
+                 pa.array(np.take_along_axis(scores, best, 1).ravel())], names=["probe", "vec_id", "score"])
+
+    best = Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id")
+    nearest = (known.select("vec_id", "vector").mapInArrow(compare, "probe long, vec_id long, score double")
+               .where(F.col("score") > float("-inf")).distinct()
+               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count))
+    places = filed.select("vec_id", "list").join(F.broadcast(nearest.select("probe", "vec_id")), "vec_id").toPandas()
+    if places.empty:
+        return 1
+    places["rank"] = centroids.order(_directed(points, longest)).argsort(1)[places["probe"], places["list"]]
+    ranks = places.groupby(["probe", "vec_id"])["rank"].min()
+    return int(np.quantile(ranks, FOUND, method="higher")) + 1
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the largest inner product for each query.
 
     Both tables have ``vec_id`` and ``embedding``; a query is never its own
     neighbour. Gives ``query_id, rank, vec_id, score``, ties to the smaller id.
     Vectors that are NULL, zero or hold a NULL or non-finite component take no
-    part. Repeated rows count once. With no more vectors than one block holds,
-    every list is read.
+    part. Repeated rows count once.
     """
     spark = vectors.sparkSession
     known = materialise(usable(vectors), "vectors")
@@ -127,21 +170,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"]
     sample = np.stack(sample.to_numpy())
     lists = int(min(max(total // LIST_SIZE, 1), MOST_CENTROIDS, len(sample)))
-    shared = spark.sparkContext.broadcast(Centroids(_lifted(sample, longest), lists))
-    read_all = total <= BLOCK
+    fitted = Centroids(_lifted(sample, longest), lists)
+    shared = spark.sparkContext.broadcast(fitted)
 
-    def file_under(rows: DataFrame, query: bool) -> DataFrame:
+    def file_under(rows: DataFrame, read: int = 0) -> DataFrame:
+        """The lists that each row is filed in or, as a query, reads."""
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centroids = shared.value
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 points = np.stack(batch["vector"].to_numpy(zero_copy_only=False))
-                if query:
-                    # Only a query's direction matters: give it the common length.
-                    points = points * (longest / np.linalg.norm(points, axis=1))[:, None]
-                    points = np.concatenate([points, np.zeros((len(points), 1))], 1)
-                    found = [np.arange(lists) if read_all else centroids.near(p, READ, READ_WITHIN) for p in points]
+                if read:
+                    parts = np.array_split(_directed(points, longest), len(points) // 256 + 1)
+                    found = [nearest[:read] for part in parts for nearest in centroids.order(part)]
                 else:
                     found = [centroids.near(p, COPIES, FILED_WITHIN) for p in _lifted(points, longest)]
                 rows_ = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
@@ -151,10 +193,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
 
         return rows.select("vec_id", "vector").mapInArrow(find, "list long, vec_id long, vector array<double>")
 
-    filed = materialise(file_under(known, query=False), "posting-lists")
+    filed = materialise(file_under(known), "posting-lists")
+    queries = usable(queries)
+    read = _lists_to_read(known, filed, queries, fitted, longest, count)
     blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     filed = filed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
-    asked = (file_under(usable(queries), query=True).join(blocks, "list")
+    asked = (file_under(queries, read).join(blocks, "list")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:

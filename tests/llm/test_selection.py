@@ -6,6 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from ordertally.llm.languages import fit_languages, held_out, identify_languages
 from ordertally.llm.mixing import mixed_documents, mixture, source_targets
@@ -126,6 +129,20 @@ def test_nearest_vectors_reach_the_exact_ones(spark, sf001):
     assert hits >= 0.9 * len(found) and found["query_id"].nunique() == (ids % 20 == 0).sum()
 
 
+@pytest.mark.parametrize("size", [25_000, 75_000])
+def test_nearest_vectors_of_large_tables(spark, scratch, size):
+    points = np.random.default_rng(size).normal(size=(size, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    pq.write_table(pa.table({"vec_id": np.arange(size), "embedding": list(points)}), f"{scratch}/vectors.parquet")
+    vectors = spark.read.parquet(f"{scratch}/vectors.parquet").repartition(8)
+    found = nearest_vectors(vectors, vectors.where("vec_id < 200")).toPandas()
+    scores = points[:200] @ points.T
+    scores[np.arange(200), np.arange(200)] = -np.inf
+    exact = np.argpartition(-scores, 20, axis=1)[:, :20]
+    hits = sum(len(set(exact[query]) & set(rows["vec_id"])) for query, rows in found.groupby("query_id"))
+    assert hits >= 0.9 * exact.size
+
+
 def test_nearest_vectors_leave_out_what_is_no_vector(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [None, 1.0]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (8, [-1.0, 0.5])]
