@@ -115,7 +115,9 @@ def edits(step: str, length: int, state: int, after: Costs) -> tuple[str, int]:
     return first + second, state
 
 
-edits_kept = lru_cache(10_000)(edits)
+@lru_cache(10_000)
+def edits_kept(step: str, length: int, state: int, after: Costs) -> tuple[str, int]:
+    return edits(step, length, state, after)
 
 
 def cheapest_repair(turns: str) -> tuple[int, str]:
@@ -134,7 +136,9 @@ def cheapest_repair(turns: str) -> tuple[int, str]:
     return cost, "".join(made) + "I" * MISSING_AT_END[state]
 
 
-repair_kept = lru_cache(10_000)(cheapest_repair)
+@lru_cache(10_000)
+def repair_kept(turns: str) -> tuple[int, str]:
+    return cheapest_repair(turns)
 
 
 def placed_turns(turns: DataFrame) -> DataFrame:
