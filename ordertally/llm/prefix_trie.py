@@ -147,8 +147,10 @@ def shared_beginnings(turns: DataFrame) -> DataFrame:
                                    batch["complete"].to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in schema], schema=schema)
 
-    return in_order.mapInArrow(parts, PART).groupBy("a", "b").agg(
+    found = in_order.mapInArrow(parts, PART).groupBy("a", "b").agg(
         F.min("least_id").alias("least_id"), F.sum("members").alias("members"), F.sum("ends").alias("ends"))
+    # Once written, Spark can divide the members of a common beginning when it joins them.
+    return materialise(found, "beginnings")
 
 
 def prefix_trie(turns: DataFrame) -> DataFrame:
@@ -185,6 +187,8 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
 
 
 def ending_digests(turns: DataFrame) -> DataFrame:
-    """For each node where conversations end, a digest of their ids in ascending order."""
+    """For each node where conversations end, a digest of their ids in ascending order.
+
+    A conversation without an id counts as an empty text."""
     ends = turns.where("is_last").repartition("a", "b").sortWithinPartitions("a", "b", "id")
-    return joined_digests(ends.select("a", "b", F.nullif("id", F.lit(NO_ID)).cast("string")), ["a", "b"], ",")
+    return joined_digests(ends.select("a", "b", F.when(F.col("id") == NO_ID, "").otherwise(F.col("id").cast("string"))), ["a", "b"], ",")
