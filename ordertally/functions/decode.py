@@ -37,8 +37,8 @@ _PARSE_OPTIONS = {
 _FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*\z"
 # ISO-8601 time without seconds, which the parser does not read by itself.
 _TIME_TO_THE_MINUTE = r'("timestamp"\s*:\s*"\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=[Z+-])'
-# A region that is neither text nor a number.
-_REGION_NOT_TEXT = r'"region"\s*:\s*[tf\[{]'
+# Somewhere in the text, perhaps in a nested object, a region is neither text nor a number.
+_REGION_SUSPECT = r'"region"\s*:\s*[tf\[{]'
 
 
 def message_text(value: Column) -> Column:
@@ -83,9 +83,11 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     """
     keep = list(keep or [])
     text_col = F.col(text) if isinstance(text, str) else text
+    # Looking for a time without seconds is much cheaper than replacing it in every text.
+    timed = F.when(text_col.rlike(r"T\d{2}:\d{2}[Z+-]"), F.regexp_replace(
+        text_col, _TIME_TO_THE_MINUTE, "$1:00")).otherwise(text_col)
     # What is not exactly one value is parsed as a text that is none.
-    single = F.when((text_col == "") | is_one_value(text_col), text_col).when(text_col.isNotNull(), "!")
-    single = F.regexp_replace(single, _TIME_TO_THE_MINUTE, "$1:00")
+    single = F.when((text_col == "") | is_one_value(text_col), timed).when(text_col.isNotNull(), "!")
     parsed = F.from_json(single, ORDER_PARSE_SCHEMA, _PARSE_OPTIONS)
     # inline(array(struct)) keeps the struct as one evaluated row; a NULL
     # struct (NULL or empty text) becomes a row of NULLs.
@@ -100,7 +102,10 @@ def decode_orders(df: DataFrame, text: str | Column = "value",
     checked = exploded.withColumn("_ts_rejected", F.coalesce(rejected, F.lit(False)))
     price = F.expr("try_cast(price AS DECIMAL(12,2))")
     bad_price = F.col("price").isNotNull() & price.isNull()
-    bad_region = F.col("region").isNotNull() & F.col("_src").rlike(_REGION_NOT_TEXT)
+    sent_region = F.try_variant_get(F.try_parse_json("_src"), "$.region", "variant")
+    # Only a case keeps Spark from parsing the other texts here too.
+    bad_region = F.when(F.col("region").isNotNull() & F.col("_src").rlike(_REGION_SUSPECT), F.coalesce(
+        F.schema_of_variant(sent_region).rlike("^(BOOLEAN|ARRAY|OBJECT)"), F.lit(True))).otherwise(F.lit(False))
     malformed = F.col(CORRUPT_COLUMN).isNotNull() | bad_price | F.col("_ts_rejected") | bad_region
     timestamp = F.when(F.col("_ts_rejected"), F.lit(None).cast("timestamp")).otherwise(F.col("timestamp"))
     out = checked.select(

@@ -69,6 +69,16 @@ def test_decoding_edge_cases(spark):
     assert r[19]["count"] == -2 and not r[19]["malformed"]
 
 
+def test_only_the_outer_region_decides(spark):
+    # Made-up messages with regions in nested objects.
+    values = ['{"meta":{"region":true},"region":"TW"}', '{"region":true}', '{"region":[1],"meta":{"region":"x"}}',
+              '{"region":{"a":1}}', '{"region":886,"meta":{"region":false}}', '{"region":"true"}',
+              '{"meta":{"region":true}}', '{"region":null,"meta":{"region":{}}}']
+    found = [(r["region"], r["malformed"]) for _, r in sorted(_decode(spark, values).items())]
+    assert found == [("TW", False), (None, True), (None, True), (None, True), ("886", False), ("true", False),
+                     (None, False), (None, False)]
+
+
 def test_blank_and_strip(spark):
     lines = ["   ", "", "\ufeff  ", '\ufeff{"itemid": 2}\r', ' {"itemid": 3} \r']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
