@@ -50,23 +50,32 @@ def _bucket(grain: str, window_length: str = "1 minute") -> tuple[Column, bool]:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def order_sums(times: str | None = None) -> list[Column]:
+    """The three totals of a group, with each order counted ``times`` times."""
+    price, count, orders = F.col("price"), F.col("count"), F.count("orderid")
+    if times:
+        price, count = (price * F.col(times)).cast("decimal(22,2)"), count * F.col(times)
+        orders = F.coalesce(F.sum(F.when(F.col("orderid").isNotNull(), F.col(times))), F.lit(0))
+    return [F.sum(price).alias("exact_expenditure"), F.sum(count).alias("total_items_sold"),
+            orders.alias("total_orders")]
+
+
 def order_totals(orders: DataFrame, grain: str = SECOND, clock: Column | None = None,
                  key: str = "plain", keep_exact: bool = False,
-                 window_length: str = "1 minute") -> DataFrame:
+                 window_length: str = "1 minute", times: str | None = None) -> DataFrame:
     """Totals per region, shop, item and event second (or minute start).
 
     ``orders`` holds decoded orders (``region, shopid, itemid, timestamp,
     price, count, orderid``).  ``key`` is ``"plain"`` (the store's key) or
     ``"delimited"`` (parts joined by ``|``).  With ``keep_exact`` the exact
     DECIMAL sum of prices is kept as ``exact_expenditure`` for the store's
-    rounding.
+    rounding.  ``times`` names a column that tells how often each order counts,
+    negative to take it back.
     """
     timed = stamp_processing_time(drop_untimed(orders), clock)
     bucket, windowed = _bucket(grain, window_length)
     grouped = timed.groupBy("region", "shopid", "itemid", bucket).agg(
-        F.sum("price").alias("exact_expenditure"),
-        F.sum("count").alias("total_items_sold"),
-        F.count("orderid").alias("total_orders"),
+        *order_sums(times),
         F.min("processing_time").alias("min_processing_time"),
         F.max("processing_time").alias("max_processing_time"),
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_orders, is_blank, message_text, strip_line
+from ordertally.functions.regions import FULL_WIDTH, LETTERS, market_code
 from ordertally.functions.time_buckets import utc_date
 from ordertally.plans.archive import REPLAY_TOPIC
 from ordertally.plans.decode_sql import (
@@ -18,20 +19,10 @@ from ordertally.sources.tables import read_table
 
 # Event times of so many seconds or more were sent in milliseconds.
 FIRST_MILLISECONDS = 100_000_000_000
-# Full-width Latin letters, as East Asian keyboards enter them, and the ordinary ones.
-LETTERS = [chr(first + k) for first in (ord("A"), ord("a")) for k in range(26)]
-FULL_WIDTH = "".join(chr(ord(letter) + 0xFEE0) for letter in LETTERS)
 # Ids that one task compares with each other when looking for gaps.
 IDS_PER_TASK = 1 << 20
 
 
-def market_code(region: Column) -> Column:
-    """Two-letter upper-case market code of a region as sent, NULL if it is none."""
-    plain = F.translate(region, FULL_WIDTH, "".join(LETTERS))
-    plain = F.regexp_replace(plain, r"(?U)^\s+|\s+\z", "")
-    return F.when(plain.rlike(r"^[A-Za-z]{2}\z"), F.upper(plain))
-
-
 def order_texts(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Texts of all messages and of all archived lines that are not blank, with ``archived``."""
     sent = messages.select(strip_line(message_text(F.col("value"))).alias("text"), F.lit(False).alias("archived"))

@@ -41,9 +41,11 @@ from ordertally.sources.messages import (
     decoded_messages, distinct_messages, envelope_as_text, kafka_source, quarantined_messages,
     replay_source,
 )
-from ordertally.session import build_session
+from ordertally.session import RECOMMENDED_CONF, build_session
 from ordertally.streaming.sinks import FolderPerBatchSink, JdbcUpsertSink
 
+# Jobs that keep their own state by key, with timers, need this state store.
+KEYED_STATE = {name: value for name, value in RECOMMENDED_CONF.items() if "stateStore" in name}
 TOTAL_FIELDS = ["region", "shopid", "itemid", "timestamp", "price", "count", "orderid"]
 
 
@@ -229,11 +231,12 @@ def topic_stream(spark: SparkSession, profile: JobProfile) -> DataFrame:
 def start_stream(spark: SparkSession, frame: DataFrame, sink: Callable[[DataFrame, int], None],
                  checkpoint: str, output_mode: str = "update", available_now: bool = False,
                  processing_time: str | None = None, state_partitions: int | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
+                 query_name: str | None = None, conf: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``frame`` into a ``foreachBatch`` sink with a required checkpoint.
 
     ``state_partitions`` sets the number of state partitions for a *new*
-    checkpoint (it is fixed by the checkpoint afterwards).
+    checkpoint (it is fixed by the checkpoint afterwards).  ``conf`` holds for this
+    query only, e.g. :data:`KEYED_STATE` for jobs with timers.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -245,13 +248,18 @@ def start_stream(spark: SparkSession, frame: DataFrame, sink: Callable[[DataFram
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    conf = dict(conf or {})
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        conf["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A query takes over the session's settings when it starts.
+    previous = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def start_order_job(spark: SparkSession, profile: JobProfile) -> StreamingQuery:
