@@ -62,6 +62,17 @@ def timed_order_stream(messages: DataFrame, dedupe: bool = True, observe: bool =
     return timed.dropDuplicates(MESSAGE_ID) if dedupe else timed
 
 
+def set_ahead_aside(orders: DataFrame, max_ahead: str, observe: bool = True) -> DataFrame:
+    """Orders stamped at most ``max_ahead`` after their arrival.
+
+    The others are counted as the observed metric ``stamped_ahead``.
+    """
+    ahead = F.col("timestamp") > F.col("append_time") + F.expr(f"INTERVAL {max_ahead}")
+    if observe:
+        orders = orders.observe("stamped_ahead", F.count_if(ahead).alias("orders"))
+    return orders.where(~ahead)
+
+
 def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True,
                    watermark: str | None = None, max_ahead: str | None = None,
                    observe: bool = True) -> DataFrame:
@@ -75,10 +86,7 @@ def running_totals(messages: DataFrame, grain: str = SECOND, dedupe: bool = True
     """
     orders = timed_order_stream(messages, dedupe=dedupe and not watermark, observe=observe)
     if max_ahead:
-        ahead = F.col("timestamp") > F.col("append_time") + F.expr(f"INTERVAL {max_ahead}")
-        if observe:
-            orders = orders.observe("stamped_ahead", F.count_if(ahead).alias("orders"))
-        orders = orders.where(~ahead)
+        orders = set_ahead_aside(orders, max_ahead, observe)
     if watermark:
         # With the event time among the keys, seen ids are evicted like the totals.
         orders = orders.withWatermark("timestamp", watermark)
