@@ -14,7 +14,9 @@ from ordertally.functions.store_form import round_half_away, to_store_form
 from ordertally.operators.changelog import (
     batch_summary, latest_per_key, shrinking_totals, snapshot_as_of,
 )
+from ordertally.session import new_work_dir
 from ordertally.sources.tables import read_table
+from ordertally.streaming.levels import clean_up, read_levelled
 
 
 def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +68,16 @@ def expenditure_rounding_loss(spark: SparkSession, tables_dir: str) -> DataFrame
                     "max_abs_row_loss"))
 
 
+def levelled_serving_table(spark: SparkSession, tables_dir: str, batches_per_clean_up: int = 240) -> DataFrame:
+    """The changelog as a table of few pieces, cleaned up after every so many batches."""
+    table = new_work_dir(spark, "levelled-table")
+    changes = read_table(spark, tables_dir, "served_changes")
+    stretch = F.floor(F.col("batch_id") / batches_per_clean_up)
+    for row in changes.select(stretch.alias("n")).distinct().orderBy("n").collect():
+        clean_up(table, changes, (row.n + 1) * batches_per_clean_up - 1)
+    return read_levelled(spark, table)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

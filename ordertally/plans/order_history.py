@@ -97,9 +97,13 @@ def id_gaps(ids: DataFrame) -> DataFrame:
     within = ids.select(F.lag("id").over(Window.partitionBy("stretch").orderBy("id")).alias("before"), "id")
     ends = ids.groupBy("stretch").agg(F.min("id").alias("least"), F.max("id").alias("largest"))
     between = ends.select(F.lag("largest").over(Window.orderBy("stretch")), "least")
-    gaps = within.union(between).where(F.col("id") - F.col("before") > 1)
+    # Ids at both ends of the range of numbers are further apart than a number can tell.
+    largest = (1 << 63) - 1
+    missing = F.col("id").cast("decimal(20,0)") - F.col("before") - 1
+    gaps = within.union(between).where((F.col("before") < F.col("id")) & (F.col("before") < largest)).where(
+        F.col("id") > F.col("before") + 1)
     return gaps.select((F.col("before") + 1).alias("first_id"), (F.col("id") - 1).alias("last_id"),
-                       (F.col("id") - F.col("before") - 1).alias("missing"))
+                       F.least(missing, F.lit(largest)).cast("long").alias("missing"))
 
 
 def missing_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

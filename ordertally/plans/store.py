@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.store_form import to_store_form
 from ordertally.functions.time_buckets import utc_date
 from ordertally.operators.changelog import latest_per_key
+from ordertally.operators.layout import write_clustered
 from ordertally.operators.store import lookup, recomputed_rowkey, shard_of, upsert_snapshot
 from ordertally.plans.totals import UNIFIED_ORDER_TOTALS_SQL, unified_order_totals
 from ordertally.schema import STORE_COLUMNS
@@ -49,9 +50,14 @@ def store_top_shops_day(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 
 def shard_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored row once, plus its shard (0-15), a function of rowkey alone."""
+    """The store written with one folder for each shard, and read back.
+
+    The shard (0-15) is a function of the row key alone, so a lookup opens one folder.
+    """
+    path = new_work_dir(spark, "shards")
     s = store(spark, tables_dir)
-    return s.select(*STORE_COLUMNS, shard_of(F.col("rowkey")).alias("shard"))
+    write_shards(s.select(*STORE_COLUMNS, shard_of(F.col("rowkey")).alias("shard")), path)
+    return spark.read.parquet(path).select(*STORE_COLUMNS, F.col("shard").cast("int"))
 
 
 def wide_store(stored: DataFrame, totals: DataFrame) -> DataFrame:
@@ -106,6 +112,13 @@ def write_shards(sharded: DataFrame, path: str, files_per_shard: int = 64) -> No
      .partitionBy("shard").parquet(path))
 
 
+def clustered_serving_table(spark: SparkSession, tables_dir: str, rows_per_block: int = 1000) -> DataFrame:
+    """The store laid out so that lookups by shop, item, hour or row key skip most blocks."""
+    path = new_work_dir(spark, "clustered-store")
+    write_clustered(store(spark, tables_dir), path, rows_per_block)
+    return spark.read.parquet(path)
+
+
 def store_lookup_by_shop_time(spark: SparkSession, tables_dir: str, shopid: int = 52999,
                               start: int = 1714910400, end: int = 1714914000) -> DataFrame:
     """A shop's stored totals with event second in ``[start, end)``."""
@@ -135,24 +148,29 @@ def store_rowkey_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.length("rowkey").alias("key_length"))
 
 
+def apply_changes(stored: DataFrame, changes: DataFrame, set_aside: Observation | None = None) -> DataFrame:
+    """The store after upserting a changelog batch by batch.
+
+    For every written key that leaves its newest changelog row. A value that the store
+    can't hold fails its batch, also where a later batch replaces it, so each row takes
+    the store's form before the newest is chosen. ``set_aside`` counts rows without a key.
+    """
+    if set_aside:
+        changes = changes.observe(set_aside, F.count_if(F.col("rowkey").isNull()).alias("rows"))
+    form = F.struct(*to_store_form(
+        F.col("region"), F.col("shopid"), F.col("itemid"), F.col("timestamp"), F.col("total_expenditure"),
+        F.col("total_items_sold"), F.col("total_orders"), F.col("min_processing_time"), F.col("max_processing_time")))
+    newest = latest_per_key(changes.withColumn("form", F.when(F.col("rowkey").isNotNull(), form)))
+    return upsert_snapshot(stored, newest.select("rowkey", "form.*", F.current_timestamp().alias("utime")))
+
+
 def jdbc_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SQL store after applying the changelog batch by batch as upserts.
 
-    Applying batches in ascending ``batch_id`` with last-write-wins leaves,
-    for every written key, its newest changelog row - so the result is the
-    compacted changelog in the store's narrow form over the untouched stored
-    rows.  :mod:`ordertally.streaming.sinks` holds the per-batch JDBC writer
-    (stage, then one MERGE) that a live job uses against a database.
+    :mod:`ordertally.streaming.sinks` holds the per-batch JDBC writer (stage, then one
+    MERGE) that a live job uses against a database.
     """
-    changed = read_table(spark, tables_dir, "served_changes")
-    newest = latest_per_key(changed)
-    written = newest.select(
-        "rowkey",
-        *to_store_form(F.col("region"), F.col("shopid"), F.col("itemid"), F.col("timestamp"),
-                       F.col("total_expenditure"), F.col("total_items_sold"), F.col("total_orders"),
-                       F.col("min_processing_time"), F.col("max_processing_time")),
-        F.current_timestamp().alias("utime"))
-    return upsert_snapshot(store(spark, tables_dir), written)
+    return apply_changes(store(spark, tables_dir), read_table(spark, tables_dir, "served_changes"))
 
 
 # ---------------------------------------------------------------------------
