@@ -24,9 +24,6 @@ SEQUENCE_TOKENS = 4096
 NEARLY_FULL = 1 / 64
 # So many tasks of one round hand their open sequences to one task of the next.
 FAN_IN = 8
-# The most open sequences that a task hands on, emptiest first. Two sequences
-# over half full never fit together, so the full ones have little to gain.
-HANDED_ON = 4096
 # Pieces and bytes of ids packed together in the first round; bound a task's memory.
 PIECES_AT_ONCE, BYTES_AT_ONCE = 200_000, 32_000_000
 
@@ -99,11 +96,12 @@ def _document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
                               "task int, bin long, offset long, filled long"))
 
 
-def _merge_round(open_bins: DataFrame, capacity: int) -> DataFrame:
+def _merge_round(open_bins: DataFrame, capacity: int, handed_on: int) -> DataFrame:
     """Pack open sequences ``(task, bin, filled)`` of neighbouring tasks together.
 
     Gives for each the sequence it joins, ``into`` (named like one of its
-    members), its place there, and how full that sequence is.
+    members), its place there, and how full that sequence is. Up to ``handed_on``
+    stay open, the emptiest.
     """
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         ids, lengths = table["bin"].to_numpy(), table["filled"].to_numpy()
@@ -112,9 +110,8 @@ def _merge_round(open_bins: DataFrame, capacity: int) -> DataFrame:
         bins, offsets, filled = best_fit(lengths, capacity)
         names = np.empty(len(filled), np.int64)
         names[bins[::-1]] = ids[::-1]
-        # Only the emptiest go on; done ones are marked as full.
         done = filled > capacity * (1 - NEARLY_FULL)
-        done[np.argsort(filled, kind="stable")[HANDED_ON:]] = True
+        done[np.argsort(filled, kind="stable")[handed_on:]] = True
         return pa.table({"task": pa.array(np.full(len(ids), key[0].as_py()), pa.int32()), "bin": ids,
                          "into": names[bins], "place": offsets, "into_filled": filled[bins],
                          "open": ~done[bins]})
@@ -139,15 +136,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     tasks = (pieces.agg(F.max("task")).first()[0] or 0) + 1
     # Where each open sequence of the first round ends up.
     moves = open_bins.select("bin", F.col("bin").alias("sequence_id"), F.lit(0).cast("long").alias("shift"))
-    while tasks > 1:
-        merged = materialise(_merge_round(open_bins, capacity), "merged-sequences")
+    # Two sequences fit together only if one of them is at most half full, and joining
+    # them leaves fewer such. So no task has to hand on more than there are at first.
+    half_empty = open_bins.where(F.col("filled") * 2 <= capacity).count()
+    # A single task also packs in several batches, so there is a round at least.
+    while tasks:
+        merged = materialise(_merge_round(open_bins, capacity, half_empty), "merged-sequences")
         step = merged.select(F.col("bin").alias("sequence_id"), "into", "place")
         moves = moves.join(step, "sequence_id", "left").select(
             "bin", F.coalesce("into", "sequence_id").alias("sequence_id"),
             (F.col("shift") + F.coalesce("place", F.lit(0))).alias("shift"))
         open_bins = (merged.where("open").select("task", F.col("into").alias("bin"),
                                                  F.col("into_filled").alias("filled")).distinct())
-        tasks = -(-tasks // FAN_IN)
+        tasks = -(-tasks // FAN_IN) if tasks > 1 else 0
     return pieces.join(moves, "bin", "left").select(
         "doc_id", "piece", "start", "length", "ids",
         F.coalesce("sequence_id", "bin").alias("sequence_id"),

@@ -30,8 +30,9 @@ from ordertally.llm.words import BASE, BYTE_CODES, mix
 LENGTH = 400
 # Suffixes that agree so far go to a blind trie.
 SHALLOW = 32
-# Different runs with one anchor that a task sorts together; about 10 MB.
-SORTED_TOGETHER = 16_384
+# Different runs with one anchor that a task sorts together. Runs that are nearly alike
+# part at as many places as there are runs, each with a suffix to sort: 100 MB at most.
+SORTED_TOGETHER = 512
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -229,7 +230,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     runs = materialise(_runs(docs, length), "anchored-runs")
     # Most anchors occur once, and so does everything around them.
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Once written, Spark can divide the runs of a frequent anchor when it joins them.
+    shared = materialise(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                         "shared-anchors")
     runs = materialise(runs.join(shared.hint("merge"), "anchor", "left_semi"), "shared-runs")
     contents = materialise(runs.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_id", "begin", "end", "at", "last")).alias("first")),
@@ -303,7 +306,8 @@ def _crowded_parts(docs: DataFrame, length: int) -> DataFrame:
 
     strings = materialise(docs.mapInArrow(deal, "string long, row_id long, begin long, known boolean"),
                           "crowded-strings")
-    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    repeated = materialise(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"),
+                           "repeated-strings")
     return (strings.where("not known").join(repeated.hint("merge"), "string", "left_semi")
             .select("row_id", "begin", (F.col("begin") + length).alias("end")))
 
@@ -332,9 +336,10 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``.
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, text`` for every row of ``docs``.
 
-    Passages of ``length`` bytes or more that repeat are removed.
+    Passages of ``length`` bytes or more that repeat are removed. ``text`` is what is left,
+    without characters that are cut in the middle; the digest covers all bytes left.
     A NULL text counts as an empty one. A repeated row repeats all its passages.
     Rows need distinct ids; further columns are ignored.
     """
@@ -342,19 +347,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for part in slices(batches):
             rows = []
             for row, text, spans in zip(*(part[c].to_pylist() for c in ("row_id", "text", "spans"))):
-                data, removed, kept, at = (text or "").encode(), _removed(spans), hashlib.sha256(), 0
-                for begin, end in removed:
-                    kept.update(data[at:begin])
-                    at = end
-                kept.update(data[at:])
-                rows.append((row, len(data), sum(e - b for b, e in removed), len(removed), kept.hexdigest()))
-            kinds = [*[pa.int64()] * 4, pa.string()]
+                data, removed = (text or "").encode(), _removed(spans)
+                ends = zip([0, *(e for _, e in removed)], [*(b for b, _ in removed), len(data)])
+                kept = [data[begin:end] for begin, end in ends]
+                rows.append((row, len(data), sum(e - b for b, e in removed), len(removed),
+                             hashlib.sha256(b"".join(kept)).hexdigest(),
+                             "".join(part.decode(errors="ignore") for part in kept)))
+            kinds = [*[pa.int64()] * 4, pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("row_id"), "text")
     return _with_spans(rows, length).mapInArrow(
-        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ class PieceTable(dict):
         word = piece.rstrip(MARKS)
         if piece[:1] == "\n" and piece[1:].rstrip(MARKS).isalpha():
             value = self.line_feed + self[piece[1:]]
-        elif len(word) < len(piece) and word.removeprefix(" ").isalpha():
+        elif len(word) < len(piece) and word.removeprefix(" ").isalpha() and (
+                not self.lowers or word.lower().removeprefix(" ").isalpha()):
+            # In lower case, a letter such as İ can end in a mark that joins those behind it.
             value = self[word] + self[piece[len(word):]]
         else:
             value = self.measure(self.encode(piece))

@@ -90,7 +90,7 @@ def test_a_repeated_row_keeps_its_text(spark):
     assert sorted(map(tuple, drop_repeats(left.where("doc_id < 3")).collect())) == rows[:1]
 
 
-def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
+def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str, str]]:
     data = [(t or "").encode() for t in texts]
     starts = defaultdict(list)
     for i, text in enumerate(data):
@@ -101,9 +101,9 @@ def _without_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]
         if len(places) > 1:
             for i, p in places:
                 covered[i][p:p + LENGTH] = b"x" * LENGTH
-    return [(len(t), c.count(b"x"), len(c.replace(b"\0", b" ").split()),
-             hashlib.sha256(bytes(b for b, gone in zip(t, c) if not gone)).hexdigest())
-            for t, c in zip(data, covered)]
+    kept = [bytes(b for b, gone in zip(t, c) if not gone) for t, c in zip(data, covered)]
+    return [(len(t), c.count(b"x"), len(c.replace(b"\0", b" ").split()), hashlib.sha256(k).hexdigest(), k.decode())
+            for t, c, k in zip(data, covered, kept)]
 
 
 @pytest.mark.parametrize("together", [repeated_passages.SORTED_TOGETHER, 5, 1])

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ordertally.llm import packing
 from ordertally.llm.packing import best_fit, pack_documents
 from ordertally.llm.token_counts import count_tokens
 from ordertally.llm.token_files import PerfectHash, read_documents, token_file_contents, write_token_files
+from ordertally.llm.tokenization import PieceTable, read_tokenizer
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -23,6 +27,12 @@ def _ids(name: str, text: str | None) -> list[int]:
     return Tokenizer.from_file(_path(name)).encode(text or "", add_special_tokens=False).ids
 
 
+@lru_cache
+def _ids_of(name: str):
+    tokenizer = Tokenizer.from_file(_path(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
@@ -77,6 +87,23 @@ def test_packing_places_every_piece_without_gaps(odd_documents, no_documents):
     assert pack_documents(no_documents, _path("word_bpe_49k.json"), end_id=1).count() == 0
 
 
+def test_batches_of_one_task_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_AT_ONCE", 3)
+    docs = spark.createDataFrame([(i, "one two three " * (i % 5)) for i in range(60)], "doc_id long, text string")
+    rows = pack_documents(docs.coalesce(1), _path("word_bpe_49k.json"), end_id=1, capacity=64).collect()
+    assert len({r.sequence_id for r in rows}) <= sum(r.length for r in rows) / 64 + 2
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_pieces_give_the_ids_of_whole_texts(name):
+    rng = random.Random(11)
+    table = PieceTable(read_tokenizer(_path(name)), list)
+    parts = ["İ", "TÜRKİ", "I", "ß", "é", "abc", "ΑΣ", "!", "?!", ".", ",", "&", "'s", " ", "\n", "7"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        assert sum(table.values_of(text), []) == _ids_of(name)(text), text
+
+
 @pytest.mark.parametrize("lengths", [[], [10], [4, 4, 3, 3, 6], [1] * 25])
 def test_best_fit_never_overfills(lengths):
     bins, offsets, filled = best_fit(np.array(lengths, np.int64), 10)
