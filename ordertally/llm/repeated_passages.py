@@ -30,9 +30,9 @@ from ordertally.llm.words import BASE, BYTE_CODES, mix
 LENGTH = 400
 # Suffixes that agree so far go to a blind trie.
 SHALLOW = 32
-# Different runs with one anchor that a task sorts together. Runs that are nearly alike
-# part at as many places as there are runs, each with a suffix to sort: 100 MB at most.
-SORTED_TOGETHER = 512
+# Different runs with one anchor that a task sorts together. More of them are compared
+# string by string, which takes many more rows.
+SORTED_TOGETHER = 16_384
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -20,6 +20,23 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+# Tables written by this process, in order.
+_written: list[str] = []
+
+
+def written_tables() -> list[str]:
+    """Paths of all working tables that this process has written so far and not removed."""
+    return list(_written)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove working tables of this process that nothing reads any more."""
+    for path in set(paths) & set(_written):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.remove(path)
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared working folder and read it back.
 
@@ -28,6 +45,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
