@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.plans import archive, catalogue, changelog, forecast, lateness, messages, order_history, store, totals
+from ordertally.plans import (
+    archive, catalogue, changelog, forecast, lateness, messages, order_history, sql_access, store, totals)
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "decode_order_messages": messages.decode_order_messages,
@@ -61,6 +62,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "store_hourly_rollup": store.store_hourly_rollup,
     "store_top_shops_day": store.store_top_shops_day,
     "shard_serving_table": store.shard_serving_table,
+    "clustered_serving_table": store.clustered_serving_table,
+    "levelled_serving_table": changelog.levelled_serving_table,
+    "trace_orders_in_store": sql_access.trace_orders_in_store,
     "store_lookup_by_shop_time": store.store_lookup_by_shop_time,
     "store_lookup_by_region_item": store.store_lookup_by_region_item,
     "store_keys_in_changelog": store.store_keys_in_changelog,
