@@ -2,30 +2,33 @@
 
 Every vector is filed in the list of its nearest centroid, and vectors near a
 boundary in the lists beyond it too. Centroids are found through a graph that
-links each to those around it. A query reads the lists of the nearest centroids:
-as many as some queries, compared with every vector, need to find nearly all of
-their true neighbours. Long lists are dealt out in blocks of
-bounded size, so that no task ever holds a whole hot list.
+links each to those around it. A query reads the lists whose centroids are not
+much farther away than the nearest; how much is measured on some queries that
+are compared with every vector.
+
+Neighbouring lists stand on one shelf, which a task compares with a query at
+once. A query visits its nearest shelf first. From the others it takes only what
+beats the neighbours it already has, so few rows pass between the stages.
+Crowded shelves are dealt out in blocks of bounded size, and their queries too.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertally.llm.tables import materialise, read_table
 
 # Vectors that the centroids are fitted on, at most.
 SAMPLE = 50_000
-# Vectors in a list on average, and centroids at most.
-LIST_SIZE, MOST_CENTROIDS = 256, 16_384
-# Vectors of a list that one task compares at a time.
-BLOCK = 4096
+# Vectors of a shelf, and queries, that one task compares at a time.
+BLOCK, QUERIES = 8192, 32_768
 # A vector is filed in up to so many lists, those within this distance ratio.
 COPIES, FILED_WITHIN = 4, 1.05
 # Queries compared with every vector, and the share of their neighbours that the
@@ -67,45 +70,55 @@ class Centroids:
         # A few far links keep every region within reach.
         for k, own in enumerate(self.links):
             self.links[k] = np.union1d(own, random.integers(0, len(points), 4))
+        self.shelves = np.zeros(len(points), np.int64)
+
+    def arrange(self, shelves: int) -> None:
+        """Put neighbouring lists on the same of at most ``shelves`` shelves, about equally many on each."""
+        groups = [np.arange(len(self.points))]
+        while len(groups) < min(shelves, len(self.points)):
+            largest = groups.pop(max(range(len(groups)), key=lambda g: len(groups[g])))
+            own = self.points[largest]
+            along = own[:, own.var(0).argmax()].argsort(kind="stable")
+            groups += [largest[along[:len(along) // 2]], largest[along[len(along) // 2:]]]
+        for shelf, group in enumerate(groups):
+            self.shelves[group] = shelf
 
     @staticmethod
     def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
-    def near(self, vector: np.ndarray, count: int, within: float) -> np.ndarray:
-        """Up to ``count`` centroids whose distance is ``within`` that of the nearest."""
+    def near(self, vector: np.ndarray, within: float) -> np.ndarray:
+        """Centroids at most ``within`` times as far away as the nearest, nearest first."""
         def distance(which: np.ndarray) -> np.ndarray:
             gap = self.points[which] - vector
             return np.einsum("ij,ij->i", gap, gap)
 
         start = np.unique(np.linspace(0, len(self.points) - 1, 8).astype(np.int64))
-        seen = set(start.tolist())
-        waiting = list(zip(distance(start).tolist(), start.tolist()))
-        found = [(-d, c) for d, c in waiting]
+        seen = dict(zip(start.tolist(), distance(start).tolist()))
+        waiting = [(d, c) for c, d in seen.items()]
+        best = [-d for d in seen.values()]
         heapq.heapify(waiting)
-        heapq.heapify(found)
-        width = max(SEARCH_WIDTH, count)
+        heapq.heapify(best)
+        nearest = min(seen.values())
         while waiting:
             away, centroid = heapq.heappop(waiting)
-            if len(found) >= width and away > -found[0][0]:
+            if len(best) >= SEARCH_WIDTH and away > max(-best[0], nearest * within ** 2):
                 break
             fresh = np.array([c for c in self.links[centroid].tolist() if c not in seen], np.int64)
-            if not len(fresh):
-                continue
-            seen.update(fresh.tolist())
-            for d, c in zip(distance(fresh).tolist(), fresh.tolist()):
-                if len(found) < width or d < -found[0][0]:
-                    heapq.heappush(waiting, (d, c))
-                    heapq.heappush(found, (-d, c))
-                    if len(found) > width:
-                        heapq.heappop(found)
-        nearest = sorted((-d, c) for d, c in found)[:count]
-        limit = nearest[0][0] * within ** 2 + 1e-12
-        return np.array([c for d, c in nearest if d <= limit])
-
-    def order(self, vectors: np.ndarray) -> np.ndarray:
-        """All centroids for each vector, nearest first."""
-        return self._distances(vectors, self.points).argsort(1, kind="stable")
+            for c, d in zip(fresh.tolist(), distance(fresh).tolist()):
+                seen[c] = d
+                nearest = min(nearest, d)
+                heapq.heappush(waiting, (d, c))
+                heapq.heappush(best, -d)
+                if len(best) > SEARCH_WIDTH:
+                    heapq.heappop(best)
+        limit = nearest * within ** 2 + 1e-12
+        return np.array([c for d, c in sorted((d, c) for c, d in seen.items() if d <= limit)])
+
+    def ratios(self, vectors: np.ndarray) -> np.ndarray:
+        """How many times as far away as the nearest centroid each one is, for each vector."""
+        away = np.sqrt(self._distances(vectors, self.points))
+        return away / np.maximum(away.min(1, keepdims=True), 1e-9)
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -121,12 +134,12 @@ def _directed(queries: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([queries, np.zeros((len(queries), 1))], 1)
 
 
-def _lists_to_read(known: DataFrame, filed: DataFrame, queries: DataFrame, centroids: Centroids,
-                   longest: float, count: int) -> int:
-    """How many of its nearest lists a query reads to find the share ``FOUND`` of its neighbours."""
+def _distance_ratio(known: DataFrame, filed: DataFrame, queries: DataFrame, centroids: Centroids,
+                    longest: float, count: int) -> float:
+    """Up to which distance ratio a query reads lists to find the share ``FOUND`` of its neighbours."""
     probes = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "vector").toArrow()
     if not probes.num_rows:
-        return 1
+        return 1.0
     own, points = probes["vec_id"].to_numpy(), np.stack(probes["vector"].to_numpy())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +160,35 @@ def _lists_to_read(known: DataFrame, filed: DataFrame, queries: DataFrame, centr
                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count))
     places = filed.select("vec_id", "list").join(F.broadcast(nearest.select("probe", "vec_id")), "vec_id").toPandas()
     if places.empty:
-        return 1
-    places["rank"] = centroids.order(_directed(points, longest)).argsort(1)[places["probe"], places["list"]]
-    ranks = places.groupby(["probe", "vec_id"])["rank"].min()
-    return int(np.quantile(ranks, FOUND, method="higher")) + 1
+        return 1.0
+    places["ratio"] = centroids.ratios(_directed(points, longest))[places["probe"], places["list"]]
+    ratios = places.groupby(["probe", "vec_id"])["ratio"].min()
+    return float(np.quantile(ratios, FOUND, method="higher")) * (1 + 1e-9)
+
+
+def _best_of(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Compares vectors with queries: up to ``count`` neighbours for each that reach its floor."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = []
+        if left.num_rows and right.num_rows:
+            ids, points = left["vec_id"].to_numpy(), np.stack(left["vector"].to_numpy())
+            longest = np.linalg.norm(points, axis=1).max()
+            for part in right.to_batches(max_chunksize=256):
+                vectors = np.stack(part["vector"].to_numpy(zero_copy_only=False))
+                for query, vector, floor, row in zip(part["query"].to_pylist(), vectors,
+                                                     part["floor"].to_pylist(), vectors @ points.T):
+                    last = -np.partition(-row, count - 1)[count - 1] if len(row) > count else -np.inf
+                    # Rounding differs between products of matrices, so what is close is multiplied again.
+                    slack = 1e-12 * longest * np.linalg.norm(vector)
+                    close = np.flatnonzero(row >= max(last, floor) - slack)
+                    scores = (points[close] * vector).sum(1)
+                    best = np.lexsort((ids[close], -scores))[:count]
+                    best = best[scores[best] >= floor]
+                    found.append((np.full(len(best), query), ids[close[best]], scores[best]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                        names=["query", "vec_id", "score"])
+    return compare
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
@@ -159,70 +197,95 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     Both tables have ``vec_id`` and ``embedding``; a query is never its own
     neighbour. Gives ``query_id, rank, vec_id, score``, ties to the smaller id.
     Vectors that are NULL, zero or hold a NULL or non-finite component take no
-    part. Repeated rows count once.
+    part, nor do those of another length than most. Repeated rows count once; of
+    queries that share an id, the one with the smallest vector counts.
     """
     spark = vectors.sparkSession
-    known = materialise(usable(vectors), "vectors")
-    total, longest = known.agg(F.count("*"), F.max("norm")).first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if not total:
+    known = usable(vectors)
+    length = known.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if length is None:
         return spark.createDataFrame([], schema)
+    same_length = F.size("vector") == length["length"]
+    # Equal vectors tie for every query, so only the smallest ids among them can be
+    # neighbours: one more than asked for, as the query may be one of them.
+    equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
+    known = materialise(known.where(same_length).withColumn("copy", F.dense_rank().over(equal))
+                        .where(F.col("copy") <= count + 1).drop("copy").distinct(), "vectors")
+    total, longest = known.agg(F.count("*"), F.max("norm")).first()
     sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"]
     sample = np.stack(sample.to_numpy())
-    lists = int(min(max(total // LIST_SIZE, 1), MOST_CENTROIDS, len(sample)))
-    fitted = Centroids(_lifted(sample, longest), lists)
+    fitted = Centroids(_lifted(sample, longest), min(math.isqrt(total), len(sample)))
+    fitted.arrange(-(-total // BLOCK))
     shared = spark.sparkContext.broadcast(fitted)
 
-    def file_under(rows: DataFrame, read: int = 0) -> DataFrame:
-        """The lists that each row is filed in or, as a query, reads."""
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centroids = shared.value
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                points = np.stack(batch["vector"].to_numpy(zero_copy_only=False))
-                if read:
-                    parts = np.array_split(_directed(points, longest), len(points) // 256 + 1)
-                    found = [nearest[:read] for part in parts for nearest in centroids.order(part)]
-                else:
-                    found = [centroids.near(p, COPIES, FILED_WITHIN) for p in _lifted(points, longest)]
-                rows_ = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+    def file_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = _lifted(np.stack(batch["vector"].to_numpy(zero_copy_only=False)), longest)
+                lists = [shared.value.near(p, FILED_WITHIN)[:COPIES] for p in points]
+                rows = pa.array(np.repeat(np.arange(len(lists)), [len(f) for f in lists]))
+                lists = np.concatenate(lists)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found), pa.int64()), batch["vec_id"].take(rows_),
-                     batch["vector"].take(rows_)], names=["list", "vec_id", "vector"])
-
-        return rows.select("vec_id", "vector").mapInArrow(find, "list long, vec_id long, vector array<double>")
+                    [pa.array(lists), pa.array(shared.value.shelves[lists]), batch["vec_id"].take(rows),
+                     batch["vector"].take(rows)], names=["list", "shelf", "vec_id", "vector"])
 
-    filed = materialise(file_under(known), "posting-lists")
-    queries = usable(queries)
-    read = _lists_to_read(known, filed, queries, fitted, longest, count)
-    blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    filed = filed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
-    asked = (file_under(queries, read).join(blocks, "list")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+    filed = materialise(known.select("vec_id", "vector").mapInArrow(
+        file_vectors, "list long, shelf long, vec_id long, vector array<double>"), "posting-lists")
+    queries = materialise(usable(queries).where(same_length).groupBy("vec_id").agg(F.min("vector").alias("vector")),
+                          "queries")
+    within = _distance_ratio(known, filed, queries, fitted, longest, count)
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, found = left["vec_id"].to_numpy(), []
-        if len(ids) and right.num_rows:
-            points = np.stack(left["vector"].to_numpy())
-            for part in right.to_batches(max_chunksize=256):
-                scores = np.stack(part["vector"].to_numpy(zero_copy_only=False)) @ points.T
-                for query, row in zip(part["vec_id"].to_pylist(), scores):
-                    # Everything that ties with the last place stays in the race.
-                    last = -np.partition(-row, count)[count] if len(row) > count + 1 else -np.inf
-                    close = np.flatnonzero((row >= last) & (ids != query))
-                    best = close[np.lexsort((ids[close], -row[close]))[:count]]
-                    found.append((np.full(len(best), query), ids[best], row[best]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
-                        names=["query_id", "vec_id", "score"])
-
-    found = (filed.groupBy("list", "block").cogroup(asked.groupBy("list", "block"))
-             .applyInArrow(compare, "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    def choose_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = _directed(np.stack(batch["vector"].to_numpy(zero_copy_only=False)), longest)
+                shelves = [list(dict.fromkeys(shared.value.shelves[shared.value.near(p, within)].tolist()))
+                           for p in points]
+                rows = pa.array(np.repeat(np.arange(len(shelves)), [len(f) for f in shelves]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s for f in shelves for s in f], pa.int64()),
+                     pa.array([k == 0 for f in shelves for k in range(len(f))]),
+                     batch["query"].take(rows), batch["vector"].take(rows)],
+                    names=["shelf", "nearest", "query", "vector"])
+
+    # Equal queries are answered once.
+    distinct = queries.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    asked = materialise(
+        distinct.select("query", "vector").mapInArrow(choose_shelves, "shelf long, nearest boolean, query long, vector array<double>"), "shelves-asked")
+    shelved = filed.select("shelf", "vec_id", "vector").dropDuplicates(["shelf", "vec_id", "vector"])
+    # One row for each shelf, of which there are no more than centroids.
+    sizes = F.broadcast(
+        filed.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        .join(asked.groupBy("shelf").agg(F.ceil(F.count("*") / QUERIES).alias("parts")), "shelf"))
+
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    shelved = (shelved.join(sizes, "shelf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+               .withColumn("part", every("parts")).drop("blocks", "parts"))
+    asked = (asked.join(sizes, "shelf").withColumn("part", F.pmod(F.xxhash64("query"), "parts"))
+             .withColumn("block", every("blocks")).drop("blocks", "parts"))
+
+    def compared(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+        place = ["shelf", "block", "part"]
+        return (vectors.groupBy(*place).cogroup(queries.groupBy(*place))
+                .applyInArrow(_best_of(count + 1), "query long, vec_id long, score double"))
+
+    at_first = F.col("nearest") & (F.col("block") == 0)
+    first = materialise(compared(shelved.where("block = 0"),
+                                 asked.where(at_first).withColumn("floor", F.lit(float("-inf")))), "first-neighbours")
+    floors = first.groupBy("query").agg(F.when(F.count("*") > count, F.min("score")).alias("floor"))
+    rest = (asked.where(~at_first).join(floors, "query", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    answers = (first.union(compared(shelved, rest)).groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count + 1)
+               .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("found")))
+    others = F.slice(F.filter("found", lambda other: other["vec_id"] != F.col("query_id")), 1, count)
+    return (queries.withColumnRenamed("vec_id", "query_id").join(distinct, "vector").join(answers, "query")
+            .select("query_id", F.posexplode(others).alias("rank", "other"))
+            .select("query_id", (F.col("rank") + 1).alias("rank"), "other.vec_id", "other.score"))
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,3 +150,19 @@ def test_nearest_vectors_leave_out_what_is_no_vector(spark):
     found = nearest_vectors(vectors, vectors.where("vec_id in (0, 3, 4)")).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 8, -1.0)]
     assert nearest_vectors(vectors.limit(0), vectors).count() == 0
+
+
+def test_nearest_vectors_among_many_equal_ones(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 8))
+    points[::3] = points[0]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(3000, [1.0]), (3001, [2.0, 1.0]), (0, points[0].tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, vectors.where("vec_id % 30 = 0"), 5).toPandas().sort_values(["query_id", "rank"])
+    equal = found[found["query_id"] == 0]
+    assert equal["vec_id"].tolist() == [3, 6, 9, 12, 15] or equal["score"].min() > points[0] @ points[0]
+    scores = points[::30] @ points.T
+    scores[np.arange(100), np.arange(0, 3000, 30)] = -np.inf
+    best = -np.sort(-scores, axis=1)[:, :5]
+    assert len(found) == 500 and not found.duplicated(["query_id", "vec_id"]).any()
+    assert np.isclose(found["score"].to_numpy().reshape(100, 5), best).mean() >= 0.9
