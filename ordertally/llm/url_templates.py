@@ -1,28 +1,26 @@
 """URL filtering by host rules and learned path templates.
 
-Curated rules for hosts and paths decide first. What they decide also labels
-the tree of path templates that is built for every host: a path is its
+Curated rules for hosts and paths decide first. Pages without a rule are judged
+by the tree of path templates that is built for every host: a path is its
 segments, and segments that vary freely under their parent become wildcards.
-Templates of one host with a similar share of blocked pages are merged, so
-that rare ones share their evidence. A template is rejected when its smoothed
-share of blocked pages is high; pages of templates without evidence pass.
+Every page is labelled by the rule that holds for it, else by its own text: junk
+text is full of runs of symbols. Templates of one host with a similar share of
+bad pages are merged, so that rare ones share their evidence. A template is
+rejected when its smoothed share of bad pages is high; templates without
+evidence pass.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm.tables import read_table
+from ordertally.llm.tables import materialise, read_table
 
 # (host, path, verdict): a rule holds for its host and all subdomains of it.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-# Levels of the template tree; deeper segments count as one.
-DEPTH = 3
 # A segment stays itself when it leads to at least this share of its parent's pages.
 LEAST_SHARE = 0.02
 # Pages of either kind that a template is taken to have before any is seen.
@@ -30,6 +28,8 @@ PRIOR = 1.0
 # Templates whose smoothed shares fall in the same of so many bands are merged.
 BANDS = 5
 REJECTED_FROM = 0.8
+# A text is junk when more than this share of its words holds a run of three equal symbols.
+JUNK_FROM = 0.1
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -45,60 +45,81 @@ def _matching_rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
     return found
 
 
-def _level(nodes: DataFrame, depth: int) -> DataFrame:
-    """Replace the segments at one level that are rare under their parent by ``*``.
+def is_junk(html: Column) -> Column:
+    """Whether the text of a page is junk; NULL for a page without text."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[a-z/!][^>]*>", " ")
+    text = F.regexp_replace(text, "&amp;", "&")
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    runs = F.regexp_count(text, F.lit(r"([#*$%&|<>])\1\1+"))
+    return F.when(words > 0, runs > JUNK_FROM * words)
+
 
-    ``nodes`` holds distinct segment lists of each host with their page counts.
+def path_templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (``host``, ``path``, ``pages`` and more) with the ``template`` of each path.
+
+    The tree grows by one level at a time, down to the deepest path. A segment stays
+    itself if enough pages of its branch share it; a branch of one page has none such.
     """
-    parent = ["host", *[f"s{k}" for k in range(depth)]]
-    here = f"s{depth}"
-    counts = nodes.groupBy(*parent, here).agg(F.sum("pages").alias("with_segment"))
-    totals = counts.groupBy(*parent).agg(F.sum("with_segment").alias("under_parent"))
-    common = (counts.join(totals, parent)
-              .where(F.col("with_segment") >= F.greatest(F.lit(2), LEAST_SHARE * F.col("under_parent")))
-              .select(*parent, here, F.lit(True).alias("common")))
-    return (nodes.join(common, [*parent, here], "left")
-            .withColumn(here, F.when(F.col("common") | (F.col(here) == ""), F.col(here)).otherwise("*"))
-            .drop("common"))
+    rest = F.split(F.regexp_replace("path", "^/", ""), "/")
+    growing = paths.withColumns({"template": F.lit(""), "rest": rest})
+    finished = []
+    while True:
+        growing = growing.withColumn("segment", F.element_at("rest", 1))
+        segments = growing.groupBy("host", "template", "segment").agg(F.sum("pages").alias("with_segment"))
+        branches = segments.groupBy("host", "template").agg(F.sum("with_segment").alias("in_branch"))
+        segments = segments.join(branches, ["host", "template"])
+        lone = F.col("in_branch") < 2
+        common = F.col("with_segment") >= F.greatest(F.lit(2), LEAST_SHARE * F.col("in_branch"))
+        segment = F.when(common | (F.col("segment") == ""), F.col("segment")).otherwise("*")
+        level = materialise(
+            growing.join(segments, ["host", "template", "segment"]).select(
+                *paths.columns,
+                F.concat("template", F.when(lone, F.repeat(F.lit("/*"), F.size("rest")))
+                         .otherwise(F.concat(F.lit("/"), segment))).alias("template"),
+                F.when(lone, F.array().cast("array<string>"))
+                .otherwise(F.slice("rest", F.lit(2), F.size("rest"))).alias("rest")), "path-templates")
+        finished.append(level.where(F.size("rest") == 0).drop("rest"))
+        growing = level.where(F.size("rest") > 0)
+        if growing.isEmpty():
+            break
+    result = finished[0]
+    for level in finished[1:]:
+        result = result.union(level)
+    return result
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     A URL that is NULL or has no ``://`` has an empty host and path, no rule and
-    passes. Repeated rows are judged alike; further columns are ignored.
+    passes. Repeated rows are judged alike. The text of a page is taken from the
+    column ``html``, if there is one; further columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     parsed = pages.select(
         "page_id", F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), CAPITALS, CAPITALS.lower()).alias("host"),
-        F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"))
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH)
-    original = [f"o{k}" for k in range(DEPTH)]
-    parsed = parsed.withColumn("found", _matching_rule(rules)).withColumns(
-        {name: F.coalesce(F.get(segments, F.lit(k)), F.lit("")) for k, name in enumerate(original)})
-
-    # One row for each distinct path of a host: pages, and what the rules say.
-    paths = parsed.groupBy("host", *original).agg(
-        F.count("*").alias("pages"),
-        F.count_if(F.col("found.verdict") == "block").alias("blocked"),
-        F.count_if(F.col("found.verdict") == "allow").alias("allowed"))
-    nodes = paths.withColumns({f"s{k}": F.col(name) for k, name in enumerate(original)})
-    nodes = reduce(_level, range(DEPTH), nodes)
+        F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
+        (is_junk(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")).alias("junk"))
+    parsed = parsed.withColumn("found", _matching_rule(rules))
+
+    # One row for each distinct path of a host: its pages, and those labelled bad or good.
+    bad = F.coalesce(F.col("found.verdict") == "block", "junk")
+    paths = materialise(parsed.where("host <> ''").groupBy("host", "path").agg(
+        F.count("*").alias("pages"), F.count_if(bad).alias("bad"), F.count_if(~bad).alias("good")), "url-paths")
+    paths = path_templates(paths)
 
     # Templates of like evidence share it.
-    template = ["host", *[f"s{k}" for k in range(DEPTH)]]
-    share = (F.col("blocked") + PRIOR) / (F.col("blocked") + F.col("allowed") + 2 * PRIOR)
-    band = F.when(F.col("blocked") + F.col("allowed") > 0, F.floor(share * BANDS))
-    branches = nodes.groupBy(*template).agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
-    branches = branches.withColumn("band", band)
-    merged = (branches.where("band is not null").groupBy("host", "band")
-              .agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
-              .where(share >= REJECTED_FROM).select("host", "band", F.lit(True).alias("rejected")))
-    rejected = branches.join(merged, ["host", "band"]).select(*template, "rejected")
-    verdicts = nodes.join(rejected, template).select("host", *original, "rejected")
-    return parsed.join(verdicts, ["host", *original], "left").select(
-        "page_id", "host", "path", "found.rule", F.coalesce(
-            "found.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
+    share = (F.col("bad") + PRIOR) / (F.col("bad") + F.col("good") + 2 * PRIOR)
+    evidence = [F.sum("bad").alias("bad"), F.sum("good").alias("good")]
+    templates = (paths.groupBy("host", "template").agg(*evidence).where(F.col("bad") + F.col("good") > 0)
+                 .withColumn("band", F.floor(share * BANDS)))
+    merged = templates.groupBy("host", "band").agg(*evidence).where(share >= REJECTED_FROM).select("host", "band")
+    rejected = (paths.select("host", "path", "template")
+                .join(templates.join(merged, ["host", "band"]).select("host", "template"), ["host", "template"])
+                .select("host", "path", F.lit("block").alias("learned")))
+    return parsed.join(rejected, ["host", "path"], "left").select(
+        "page_id", "host", "path", "found.rule",
+        F.coalesce("found.verdict", "learned", F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from ordertally.llm.mixing import mixed_documents, mixture, source_targets
 from ordertally.llm.nearest_vectors import nearest_vectors
 from ordertally.llm.quality_rules import fit_quality_rules, judge, keep_good_documents
 from ordertally.llm.tables import read_table
-from ordertally.llm.url_templates import judge_urls
+from ordertally.llm.url_templates import BANDS, judge_urls
 from tests.llm.conftest import ODD_TEXTS, made_up_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -105,6 +106,52 @@ def test_url_rules_and_learned_templates(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def templates_by_brute_force(paths):
+    """The template of every path of one host: rare segments of each branch become wildcards."""
+    def grow(branch, members, depth):
+        ending = [m for m in members if len(m[1]) == depth]
+        result = {path: branch for path, _ in ending}
+        members = [m for m in members if len(m[1]) > depth]
+        counts = Counter(segments[depth] for _, segments in members)
+        groups = defaultdict(list)
+        for path, segments in members:
+            own = segments[depth]
+            stays = own == "" and len(members) > 1 or counts[own] >= max(2, 0.02 * len(members))
+            groups[own if stays else "*"].append((path, segments))
+        for own, inside in groups.items():
+            result |= grow(f"{branch}/{own}", inside, depth + 1)
+        return result
+    return grow("", [(path, path.removeprefix("/").split("/")) for path in paths], 0)
+
+
+def test_templates_learn_from_the_text_of_pages(spark):
+    # Made-up pages: texts full of symbols stand for junk.
+    good, junk = "<p>some plain words &amp; more</p>", "<p>buy### now$$$ cheap&amp;&amp;&amp;</p>"
+    rng = random.Random(4)
+    urls = [f"/{rng.choice('ab')}/{rng.choice('xy')}/{rng.randrange(10**6)}/{rng.choice(['print', 'spam', 'spam/now'])}"
+            for _ in range(400)] + ["/" + "/".join("deep" for _ in range(6)), "/" + "/".join(map(str, range(300))), "", "/"]
+    pages = [(i, f"http://h.org{u}", junk if "/x/" in u and "spam" in u and rng.random() < 0.97 else good)
+             for i, u in enumerate(urls)]
+    pages.append((len(pages), "http://h.org/a/x/0/spam", None))
+    urls.append("/a/x/0/spam")
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), ()).collect()
+
+    templates = templates_by_brute_force(urls)
+    labels = defaultdict(lambda: [0, 0])
+    for (_, _, html), url in zip(pages, urls):
+        if html:
+            labels[templates[url]][html == junk] += 1
+    bands = defaultdict(lambda: [0, 0])
+    band = {t: (bad + 1) * BANDS // (good + bad + 2) for t, (good, bad) in labels.items()}
+    for t, (good, bad) in labels.items():
+        bands[band[t]][0] += good
+        bands[band[t]][1] += bad
+    rejected = {b for b, (good, bad) in bands.items() if (bad + 1) / (good + bad + 2) >= 0.8}
+    expected = {i: "block" if band.get(templates[u]) in rejected else "allow" for i, u in enumerate(urls)}
+    assert {row.page_id: row.verdict for row in found} == expected
+    assert expected[len(urls) - 1] == "block" and list(expected.values()).count("block") > 50
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_documents, no_documents):
     docs = read_table(spark, sf001, "documents")
     model = fit_languages(docs.where(~held_out()))
