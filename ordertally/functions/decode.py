@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.functions.time_buckets import MAX_EPOCH_SECONDS
 from ordertally.schema import CORRUPT_COLUMN, ORDER_FIELDS, ORDER_PARSE_SCHEMA, PRICE_TYPE
 
 _PARSE_OPTIONS = {
@@ -62,8 +63,6 @@ def is_blank(text: Column) -> Column:
 _TS_SUSPECT = r'"timestamp"\s*:\s*(?:"|-?[0-9]{13})'
 # ISO-8601 date and time with a zone, as accepted for event times.
 _ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
-# Largest whole number of seconds whose microseconds fit a 64-bit integer.
-MAX_EPOCH_SECONDS = 9223372036854
 
 
 def is_one_value(text: Column) -> Column:

@@ -14,6 +14,7 @@ from ordertally.functions.store_form import round_half_away, to_store_form
 from ordertally.operators.changelog import (
     batch_summary, latest_per_key, shrinking_totals, snapshot_as_of,
 )
+from ordertally.operators.rollup import rollup_changes
 from ordertally.session import new_work_dir
 from ordertally.sources.tables import read_table
 from ordertally.streaming.levels import clean_up, read_levelled
@@ -68,6 +69,12 @@ def expenditure_rounding_loss(spark: SparkSession, tables_dir: str) -> DataFrame
                     "max_abs_row_loss"))
 
 
+def rollup_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly dashboard totals per market after every batch that changed them."""
+    return rollup_changes(changes(spark, tables_dir)).select(
+        "batch_id", "region", "hour", "row_count", "orders", "items_sold", F.col("expenditure").cast("double"))
+
+
 def levelled_serving_table(spark: SparkSession, tables_dir: str, batches_per_clean_up: int = 240) -> DataFrame:
     """The changelog as a table of few pieces, cleaned up after every so many batches."""
     table = new_work_dir(spark, "levelled-table")
@@ -155,3 +162,23 @@ FROM ({COMPACT_SERVED_CHANGES_SQL}) AS s
 WHERE total_expenditure IS NOT NULL
 GROUP BY region
 """
+
+# Every version of a key holds until the next batch that writes the key.
+ROLLUP_FROM_CHANGES_SQL = f"""
+WITH versions AS (
+    SELECT batch_id, region, date_trunc('hour', "timestamp") AS hour, total_orders, total_items_sold,
+           total_expenditure, lead(batch_id) OVER (PARTITION BY rowkey ORDER BY batch_id) AS until
+    FROM (SELECT *, row_number() OVER (PARTITION BY rowkey, batch_id ORDER BY {_PRECEDENCE}) AS rn
+          FROM ({CHANGES_SQL}) AS c WHERE rowkey IS NOT NULL) AS r
+    WHERE rn = 1),
+touched AS (
+    SELECT batch_id, region, hour FROM versions WHERE hour IS NOT NULL
+    UNION
+    SELECT until, region, hour FROM versions WHERE hour IS NOT NULL AND until IS NOT NULL)
+SELECT t.batch_id, t.region, t.hour, count(v.batch_id) AS row_count, CAST(sum(total_orders) AS BIGINT) AS orders,
+       CAST(sum(total_items_sold) AS BIGINT) AS items_sold, sum(total_expenditure) AS expenditure
+FROM touched AS t LEFT JOIN versions AS v
+  ON v.hour = t.hour AND v.region IS NOT DISTINCT FROM t.region
+ AND v.batch_id <= t.batch_id AND (v.until IS NULL OR v.until > t.batch_id)
+GROUP BY t.batch_id, t.region, t.hour
+"""

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.plans import (
-    archive, catalogue, changelog, forecast, lateness, messages, order_history, sql_access, store, totals)
+    archive, catalogue, changelog, forecast, lateness, messages, order_history, partners, sql_access, store, totals)
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "decode_order_messages": messages.decode_order_messages,
@@ -57,6 +57,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "snapshot_as_of_batch": changelog.snapshot_as_of_batch,
     "changelog_batch_summary": changelog.changelog_batch_summary,
     "changelog_monotonic_check": changelog.changelog_monotonic_check,
+    "rollup_from_changes": changelog.rollup_from_changes,
     "narrow_changes_for_store": changelog.narrow_changes_for_store,
     "expenditure_rounding_loss": changelog.expenditure_rounding_loss,
     "store_hourly_rollup": store.store_hourly_rollup,
@@ -78,6 +79,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_heavy_hitter_items": lateness.approx_heavy_hitter_items,
     "watermark_loss_report": lateness.watermark_loss_report,
     "decode_partner_messages": messages.decode_partner_messages,
+    "partner_orders_intake": partners.partner_orders_intake,
     "build_order_history": order_history.build_order_history,
     "missing_order_ids": order_history.missing_order_ids,
     "replay_coverage": order_history.replay_coverage,
