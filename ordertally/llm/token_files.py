@@ -4,12 +4,12 @@ A file holds the documents of one range of ids, in ascending order::
 
     ids of document 1, ids of document 2, ...   unsigned integers, 2 or 4 bytes
     index                                       see ``_index``
-    summary                                     six 8-byte integers
+    summary                                     six 8-byte integers, also kept in a small table
     one id                                      closes the last record
 
 The index is a minimal perfect hash: it gives each document of the file a slot
 of its own without storing the table of keys, and the slot holds the key as a
-fingerprint (so that a foreign key is told apart) and where the ids lie.
+fingerprint (so that a foreign key is told apart) and where its documents lie.
 
 Spark's own writer produces the files, so failed tasks leave nothing behind
 and any file system that Spark can write to will do. Its line separator is the
@@ -38,6 +38,8 @@ TEXT_BYTES_PER_FILE = 16_000_000
 NO_KEY = -(2 ** 63)
 # documents, ids, first key, last key, bytes of payload, hash levels
 SUMMARY = struct.Struct(">6q")
+# Folder beside the files that holds the table of their summaries.
+SUMMARIES = "_summaries"
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -83,20 +85,20 @@ class PerfectHash:
 
 
 def _index(keys: np.ndarray, lengths: np.ndarray, width: int) -> bytes:
-    """Perfect hash, then by slot: key, first id, number of ids; then a summary.
+    """Where each document ends; by slot: key, its first document, how many it has;
+    then the perfect hash and a summary.
 
-    A repeated key leads to its first document. A document without a key has
-    no slot but counts in the summary.
+    Documents of one key lie together. Those without a key come first and have no slot.
     """
-    starts = np.cumsum(lengths) - lengths
-    known, first = np.unique(keys, return_index=True)
-    known, first = known[known != NO_KEY], first[known != NO_KEY]
-    table = PerfectHash.of(known)
-    by_slot = np.empty((len(known), 3), "<i8")
-    by_slot[table.slots(known)] = np.stack([known, starts[first], lengths[first]], 1)
+    known, first, count = np.unique(keys, return_index=True, return_counts=True)
+    slots = np.stack([known, first, count], 1)[known != NO_KEY]
+    table = PerfectHash.of(slots[:, 0])
+    by_slot = np.empty(slots.shape, "<i8")
+    by_slot[table.slots(slots[:, 0])] = slots
     sizes = np.array([len(level) for level in table.levels], "<i8")
     return b"".join([
-        by_slot.tobytes(), *(np.packbits(level).tobytes() for level in table.levels), sizes.tobytes(),
+        np.cumsum(lengths).astype("<i8").tobytes(), by_slot.tobytes(),
+        *(np.packbits(level).tobytes() for level in table.levels), sizes.tobytes(),
         SUMMARY.pack(len(keys), lengths.sum(), keys[0], keys[-1], lengths.sum() * width, len(sizes))])
 
 
@@ -109,7 +111,9 @@ class TokenFile:
         self.documents, self.ids, *_, payload, levels = SUMMARY.unpack_from(content, end)
         sizes = np.frombuffer(content, "<i8", levels, end - 8 * levels)
         end -= 8 * levels + int(((sizes + 7) // 8).sum())
-        # Between the payload and the hash lie three integers for each slot.
+        # Between the payload and the hash lie an integer for each document and three for each slot.
+        self.ends = np.frombuffer(content, "<i8", self.documents, payload)
+        payload += 8 * self.documents
         self.by_slot = np.frombuffer(content, "<i8", (end - payload) // 8, payload).reshape(-1, 3)
         bits = []
         for size in map(int, sizes):
@@ -119,27 +123,31 @@ class TokenFile:
         self.hash = PerfectHash(bits)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Rows (key, first id, number of ids) of those keys that the file holds."""
+        """Rows (key, its first document, how many it has) of those keys that the file holds."""
         if not len(self.by_slot):
             return self.by_slot
         slots = self.hash.slots(keys)
         rows = self.by_slot[slots]
         return rows[(slots >= 0) & (rows[:, 0] == keys)]
 
-    def read(self, start: int, length: int) -> np.ndarray:
+    def read(self, document: int) -> np.ndarray:
+        """Ids of a document, given its place in the file."""
+        start = int(self.ends[document - 1]) if document else 0
         dtype = "<u2" if self.width == 2 else "<u4"
-        return np.frombuffer(self.content, dtype, length, start * self.width)
+        return np.frombuffer(self.content, dtype, int(self.ends[document]) - start, start * self.width)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> int:
     """Write the ids of every document of ``docs`` (NULL text: none) and an end id.
 
     Documents lie in ascending order of ``doc_id``, those without one first;
-    repeated rows are stored again. ``end_id`` must be below 128. Returns the width of an id in bytes: 2 when
+    repeated rows are stored again. Many documents of one ``doc_id`` may fill several
+    files. ``end_id`` must be below 128. Returns the width of an id in bytes: 2 when
     the vocabulary allows it, else 4. Further columns are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("doc_id"), "text",
+                       F.xxhash64("text").alias("spread"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     width = 2 if PieceTable(tokenizer.value, pack_ids).tokenizer.get_vocab_size() <= 2 ** 16 else 4
@@ -160,11 +168,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             index = _index(np.concatenate(keys), np.array(lengths), width)
             yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], names=["record"])
 
-    (docs.repartitionByRange(int(text_bytes // TEXT_BYTES_PER_FILE) + 1, "doc_id")
-     .sortWithinPartitions("doc_id")
+    (docs.repartitionByRange(int(text_bytes // TEXT_BYTES_PER_FILE) + 1, "doc_id", "spread")
+     .sortWithinPartitions("doc_id", "spread").drop("spread")
      .mapInArrow(encode, "record binary")
      .select(F.col("record").cast("string"))
      .write.option("lineSep", end_id.to_bytes(width, "little").decode()).text(path))
+    _file_summaries(spark, path, width).write.parquet(f"{path}/{SUMMARIES}")
     return width
 
 
@@ -174,7 +183,7 @@ def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
             .withColumn("file", F.regexp_extract("path", r"part-(\d+)", 1).cast("int")))
 
 
-def file_summaries(spark: SparkSession, path: str, width: int) -> DataFrame:
+def _file_summaries(spark: SparkSession, path: str, width: int) -> DataFrame:
     """One row for each file: its number, path, documents, first and last key,
     ids, and the ids in all files before it."""
     def number(k: int):
@@ -188,15 +197,21 @@ def file_summaries(spark: SparkSession, path: str, width: int) -> DataFrame:
     return files.withColumn("ids_before", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
 
-def read_documents(spark: SparkSession, path: str, width: int, keys: list[int]) -> dict[int, list[int]]:
-    """Ids of the few documents asked for; unknown keys are missing in the result.
+def file_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table of ``_file_summaries``, read without opening a token file."""
+    return spark.read.schema("file int, path string, documents long, ids long, first_key long, last_key long, "
+                             "ids_before long").parquet(f"{path}/{SUMMARIES}")
 
-    Only files whose range of keys holds one of them are read.
+
+def read_documents(spark: SparkSession, path: str, width: int, keys: list[int]) -> dict[int, list[list[int]]]:
+    """Ids of all documents of the few keys asked for; unknown keys are missing in the result.
+
+    Only files whose range of keys holds one of them are opened.
     """
     wanted = np.array(sorted(set(keys)), np.int64)
-    ranges = file_summaries(spark, path, width).select("path", "first_key", "last_key").collect()
-    paths = [row.path for row in ranges
-             if np.searchsorted(wanted, row.first_key) < np.searchsorted(wanted, row.last_key, "right")]
+    asked = F.exists(F.lit(wanted.tolist()).cast("array<long>"),
+                     lambda key: key.between(F.col("first_key"), F.col("last_key")))
+    paths = [row.path for row in file_summaries(spark, path).where(asked).select("path").collect()]
     if not paths:
         return {}
 
@@ -204,17 +219,20 @@ def read_documents(spark: SparkSession, path: str, width: int, keys: list[int])
         for batch in batches:
             for content in batch["content"]:
                 file = TokenFile(content.as_py(), width)
-                rows = file.find(wanted)
+                found = [(key, file.read(first + k).tolist())
+                         for key, first, count in file.find(wanted).tolist() for k in range(count)]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(rows[:, 0], pa.int64()),
-                    "ids": pa.array([file.read(*row[1:]).tolist() for row in rows], pa.list_(pa.int64()))})
+                    "doc_id": pa.array([key for key, _ in found], pa.int64()),
+                    "ids": pa.array([ids for _, ids in found], pa.list_(pa.int64()))})
 
-    found = _files(spark, paths).select("content").mapInArrow(fetch, "doc_id long, ids array<long>")
-    return {row.doc_id: row.ids for row in found.collect()}
+    documents: dict[int, list[list[int]]] = {}
+    for row in _files(spark, paths).select("content").mapInArrow(fetch, "doc_id long, ids array<long>").collect():
+        documents.setdefault(row.doc_id, []).append(row.ids)
+    return documents
 
 
 def token_file_contents(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of every keyed document in the files.
+    """``doc_id, start, n_tokens, ids_crc32`` of every document in the files.
 
     ``start`` counts the ids of all documents before it, ``ids_crc32`` is the
     checksum of its ids as little-endian unsigned 32-bit integers.
@@ -223,17 +241,20 @@ def token_file_contents(spark: SparkSession, path: str, width: int) -> DataFrame
         for batch in batches:
             for number, content in zip(batch["file"].to_pylist(), batch["content"]):
                 file = TokenFile(content.as_py(), width)
-                rows = file.find(file.by_slot[:, 0])
-                sums = [zlib.crc32(file.read(*row[1:]).astype("<u4")) for row in rows]
+                keys: list[int | None] = [None] * file.documents
+                for key, first, count in file.find(file.by_slot[:, 0]).tolist():
+                    keys[first:first + count] = [key] * count
+                sums = [zlib.crc32(file.read(k).astype("<u4")) for k in range(file.documents)]
+                lengths = np.diff(file.ends, prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number), pa.int32()), pa.array(rows[:, 0], pa.int64()),
-                     pa.array(rows[:, 1], pa.int64()), pa.array(rows[:, 2], pa.int64()),
+                    [pa.array(np.full(len(keys), number), pa.int32()), pa.array(keys, pa.int64()),
+                     pa.array(file.ends - lengths, pa.int64()), pa.array(lengths, pa.int64()),
                      pa.array(sums, pa.int64())],
                     names=["file", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     contents = _files(spark, path).select("file", "content").mapInArrow(
         check, "file int, doc_id long, start long, n_tokens long, ids_crc32 long")
-    return (contents.join(file_summaries(spark, path, width).select("file", "ids_before"), "file")
+    return (contents.join(file_summaries(spark, path).select("file", "ids_before"), "file")
             .select("doc_id", (F.col("start") + F.col("ids_before")).alias("start"), "n_tokens", "ids_crc32"))
 
 

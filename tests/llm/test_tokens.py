@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ordertally.llm import packing
+from ordertally.llm import packing, token_files
 from ordertally.llm.packing import best_fit, pack_documents
 from ordertally.llm.token_counts import count_tokens
 from ordertally.llm.token_files import PerfectHash, read_documents, token_file_contents, write_token_files
@@ -46,16 +47,32 @@ def test_counts_are_those_of_the_library(odd_documents, no_documents):
     assert count_tokens(no_documents, _path("byte_bpe_50k.json")).count() == 0
 
 
-def test_token_files_give_back_every_id(spark, odd_documents, no_documents, scratch):
-    docs = odd_documents.distinct()
-    width = write_token_files(docs, f"{scratch}/ids", _path("byte_bpe_50k.json"), end_id=2)
-    start = 0
-    for row in token_file_contents(spark, f"{scratch}/ids", width).orderBy("doc_id").collect():
-        ids = [*_ids("byte_bpe_50k.json", ODD_TEXTS[row.doc_id]), 2]
-        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), _crc(ids))
-        start += len(ids)
-    assert read_documents(spark, f"{scratch}/ids", width, [8, 77]) == {
-        8: [*_ids("byte_bpe_50k.json", ODD_TEXTS[8]), 2]}
+def test_token_files_give_back_every_id(spark, odd_documents, no_documents, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES_PER_FILE", 20_000)
+    # Two documents without an id, and an id that three texts share.
+    more = [(None, "no id"), (None, None), (8, "other text"), (8, "third")]
+    docs = odd_documents.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    path = f"{scratch}/ids"
+    width = write_token_files(docs, path, _path("byte_bpe_50k.json"), end_id=2)
+    rows = token_file_contents(spark, path, width).orderBy("start").collect()
+    assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
+    assert [r.doc_id is None for r in rows] == [True] * 2 + [False] * (len(rows) - 2)
+    assert [r.doc_id for r in rows[2:]] == sorted(r.doc_id for r in rows[2:])
+    every = [(r.doc_id, [*_ids("byte_bpe_50k.json", r.text), 2]) for r in docs.collect()]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows) == Counter((d, len(i), _crc(i)) for d, i in every)
+
+    opened = []
+    files = token_files._files
+    monkeypatch.setattr(token_files, "_files", lambda spark, paths: opened.extend(paths) or files(spark, paths))
+    found = read_documents(spark, path, width, [8, 77])
+    assert {k: sorted(v) for k, v in found.items()} == {8: sorted(ids for doc, ids in every if doc == 8)}
+    assert 1 <= len(opened) < token_files.file_summaries(spark, path).count()
+    opened.clear()
+    assert read_documents(spark, path, width, [3]) == {3: [ids for doc, ids in every if doc == 3]} and len(opened) == 1
+
+    width = write_token_files(no_documents, f"{scratch}/none", _path("byte_bpe_50k.json"), end_id=2)
+    assert token_file_contents(spark, f"{scratch}/none", width).count() == 0
+    assert read_documents(spark, f"{scratch}/none", width, [1]) == {}
 
 
 def test_perfect_hash_gives_every_key_its_own_slot():
