@@ -10,7 +10,8 @@ import pytest
 from ordertally.operators.changelog import latest_per_group
 from ordertally.schema import GROUP_KEY
 from ordertally.sources.messages import replay_source
-from ordertally.streaming.job import KEYED_STATE, start_stream
+from ordertally.streaming.corrections import corrected_minute_totals, minute_totals_and_corrections
+from ordertally.streaming.job import KEYED_STATE, STATE_STORE, running_totals, start_minute_files, start_stream
 from ordertally.streaming.retries import totals_with_retry_window
 from ordertally.streaming.silence import silence_alerts
 from ordertally.streaming.sinks import FolderPerBatchSink, read_batches
@@ -84,3 +85,20 @@ def test_silences_do_not_depend_on_batches(spark, scratch, seed):
     add_batches(f"{scratch}/in", cut(rng, [(s, order(1, m)) for s, m in sent], 5))
     drain(spark, silence_alerts, scratch)
     assert alerts(spark, scratch) == wanted
+
+
+def test_totals_are_kept_on_disk_and_old_checkpoints_go_on(spark, scratch):
+    """Totals of a job that was begun with another state store are not lost."""
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    stores = {}
+    for name, first in (("new", {}), ("old", {STATE_STORE: in_memory})):
+        for batch, conf in enumerate([first, {}]):
+            add_batches(f"{scratch}/{name}/in", [[(batch, order(7))]])
+            query = start_stream(spark, running_totals(replay_source(spark, f"{scratch}/{name}/in", 1)),
+                                 FolderPerBatchSink(f"{scratch}/{name}/out"), f"{scratch}/{name}/checkpoint",
+                                 available_now=True, state_partitions=2, conf=conf)
+            query.awaitTermination()
+        stores[name] = {m[:7] for o in query.lastProgress["stateOperators"] for m in o["customMetrics"]}
+        last = latest_per_group(read_batches(spark, f"{scratch}/{name}/out"), GROUP_KEY).collect()
+        assert [t.total_orders for t in last] == [2]
+    assert "rocksdb" in stores["new"] and "rocksdb" not in stores["old"]
