@@ -1,7 +1,7 @@
 """Minute totals for tables that only grow: first totals when a minute closes, then corrections.
 
 A minute closes when the watermark passes its end. Its totals are written once, and its
-state is dropped. Orders that come later are written as totals of their own, marked as
+state is dropped. Minutes that open and close within one micro-batch never become state. Orders that come later are written as totals of their own, marked as
 corrections, so that no order is lost and readers add up what they find.
 """
 
@@ -38,7 +38,11 @@ class ClosingMinutes(StatefulProcessor):
         if late.any():
             yield self._summed(new[late]).assign(is_correction=True)
         if not late.all():
-            self._keep(self._summed(pd.concat([self._kept(), new.loc[~late, [*KEYS, *SUMS]]])))
+            sums = self._summed(pd.concat([self._kept(), new.loc[~late, [*KEYS, *SUMS]]]))
+            # The next watermark is at least this high, so later orders will be corrections.
+            closed = sums["minute"] + MINUTE_MS <= new["watermark"].max()
+            self._keep(sums[~closed])
+            yield sums[closed].assign(is_correction=False)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         kept = self._kept()
@@ -82,6 +86,7 @@ def minute_totals_and_corrections(messages: DataFrame, delay: str = "2 minutes",
             F.coalesce(F.col("count").cast("long"), F.lit(0)), known("count"), known("orderid")]
     rows = orders.select(F.pmod(F.xxhash64(product), F.lit(groups)).alias("group"),
                          (F.floor(F.unix_millis("timestamp") / MINUTE_MS) * MINUTE_MS).alias("minute"),
+                         F.unix_millis(F.col("timestamp") - F.expr(f"INTERVAL {delay}")).alias("watermark"),
                          product.alias("product"), *[c.alias(name) for c, name in zip(sums, SUMS)])
     return rows.groupBy("group").transformWithStateInPandas(
         ClosingMinutes(), f"{OPEN}, is_correction boolean", "Append", "EventTime")

@@ -87,6 +87,20 @@ def test_silences_do_not_depend_on_batches(spark, scratch, seed):
     assert alerts(spark, scratch) == wanted
 
 
+def test_minutes_that_open_and_close_in_one_batch_are_not_kept(spark, scratch):
+    """One order a minute for an hour: only the last minutes are still open."""
+    sent = [json.loads(order(1)) | {"timestamp": int(START.timestamp()) + 60 * i} for i in range(60)]
+    add_batches(f"{scratch}/in", [[(60 * i, json.dumps(o)) for i, o in enumerate(sent)]])
+    query = start_stream(spark, minute_totals_and_corrections(replay_source(spark, f"{scratch}/in", 1), groups=1),
+                         FolderPerBatchSink(f"{scratch}/out", key=None), f"{scratch}/checkpoint", output_mode="append",
+                         available_now=True, state_partitions=1)
+    query.awaitTermination()
+    kept = [o["numRowsUpdated"] for o in query.recentProgress[0]["stateOperators"] if "transform" in o["operatorName"]]
+    assert kept[0] <= 4
+    totals = corrected_minute_totals(read_batches(spark, f"{scratch}/out")).collect()
+    assert len(totals) == 57 and {(t.total_orders, t.corrections) for t in totals} == {(1, 0)}
+
+
 def test_totals_are_kept_on_disk_and_old_checkpoints_go_on(spark, scratch):
     """Totals of a job that was begun with another state store are not lost."""
     in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
