@@ -7,7 +7,8 @@ later are an order of their own.
 Values are remembered as digests with their append times, in one state per group of
 digests: a micro-batch reads and writes each group once. The watermark on the append time
 tells which messages can still come, so digests are forgotten ``window`` after it has
-passed them, also in groups that receive nothing more.
+passed them, also in groups that receive nothing more. Those that a micro-batch's own
+messages leave so far behind are never written to the state.
 """
 
 from __future__ import annotations
@@ -45,8 +46,10 @@ class RetryWindow(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         recent = self._remembered(timerValues)
-        texts, before = {}, {}
+        texts, before, watermark = {}, {}, 0
         for frame in rows:
+            # The next watermark is at least this high.
+            watermark = max(watermark, int(frame["watermark"].max()))
             for digest, text, appended in zip(frame["digest"], frame["text"], frame["appended"]):
                 times = recent.setdefault(digest, [])
                 if digest not in before:
@@ -54,7 +57,7 @@ class RetryWindow(StatefulProcessor):
                 if times[(at := bisect_left(times, appended)):at + 1] != [appended]:
                     insort(times, appended)
         added = {digest: counted(recent[digest], self.window) - n for digest, n in before.items()}
-        self._remember(recent)
+        self._remember(self._within_reach(recent, watermark))
         yield pd.DataFrame([(texts[digest], n) for digest, n in added.items() if n], columns=["text", "orders"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -62,11 +65,13 @@ class RetryWindow(StatefulProcessor):
         return iter(())
 
     def _remembered(self, timers) -> dict[str, list[int]]:
-        """Append times whose window has not passed for messages that can still come."""
         if not self.recent.exists():
             return {}
-        first = timers.getCurrentWatermarkInMs() - self.window
-        kept = {digest: [t for t in times if t >= first] for digest, times in self.recent.get()[0].items()}
+        return self._within_reach(self.recent.get()[0], timers.getCurrentWatermarkInMs())
+
+    def _within_reach(self, recent: dict[str, list[int]], watermark: int) -> dict[str, list[int]]:
+        """Append times whose window has not passed for messages that can still come."""
+        kept = {digest: [t for t in times if t >= watermark - self.window] for digest, times in recent.items()}
         return {digest: times for digest, times in kept.items() if times}
 
     def _remember(self, recent: dict[str, list[int]]) -> None:
@@ -95,7 +100,8 @@ def totals_with_retry_window(messages: DataFrame, window_seconds: int = 20, diso
     # The time goes on as a number, which carries no watermark: late messages are kept.
     values = messages.where(F.col("value").isNotNull()).withWatermark("timestamp", disorder).select(
         F.pmod(F.xxhash64("value"), F.lit(digest_groups)).alias("digest_group"), digest.alias("digest"),
-        message_text(F.col("value")).alias("text"), F.unix_millis("timestamp").alias("appended"))
+        message_text(F.col("value")).alias("text"), F.unix_millis("timestamp").alias("appended"),
+        F.unix_millis(F.col("timestamp") - F.expr(f"INTERVAL {disorder}")).alias("watermark"))
     texts = values.groupBy("digest_group").transformWithStateInPandas(
         RetryWindow(window_seconds * 1000), "text string, orders long", "Append", "EventTime")
     return order_totals(decode_orders(texts, "text", ["orders"]), grain=grain, keep_exact=True, times="orders")

@@ -87,6 +87,14 @@ def test_silences_do_not_depend_on_batches(spark, scratch, seed):
     assert alerts(spark, scratch) == wanted
 
 
+def test_values_that_a_batch_leaves_behind_are_not_kept(spark, scratch):
+    add_batches(f"{scratch}/in", [[(s, order(s)) for s in range(0, 1000, 50)]])
+    drain(spark, lambda m: totals_with_retry_window(m, disorder="0 seconds", digest_groups=1), scratch)
+    state = (spark.read.format("statestore").option("operatorId", 1).option("stateVarName", "recent").option("batchId", 0)
+             .load(f"{scratch}/checkpoint").selectExpr("explode(value.appended)"))
+    assert [r["value"] for r in state.collect()] == [[(950 + int(START.timestamp())) * 1000]]
+
+
 def test_minutes_that_open_and_close_in_one_batch_are_not_kept(spark, scratch):
     """One order a minute for an hour: only the last minutes are still open."""
     sent = [json.loads(order(1)) | {"timestamp": int(START.timestamp()) + 60 * i} for i in range(60)]
