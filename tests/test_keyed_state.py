@@ -124,3 +124,11 @@ def test_totals_are_kept_on_disk_and_old_checkpoints_go_on(spark, scratch):
         last = latest_per_group(read_batches(spark, f"{scratch}/{name}/out"), GROUP_KEY).collect()
         assert [t.total_orders for t in last] == [2]
     assert "rocksdb" in stores["new"] and "rocksdb" not in stores["old"]
+
+
+def test_minute_files_keep_their_state_on_disk(spark, scratch):
+    add_batches(f"{scratch}/in", [[(0, order(7))]])
+    query = start_minute_files(spark, replay_source(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/checkpoint",
+                               available_now=True, state_partitions=2)
+    query.awaitTermination()
+    assert all(any(m.startswith("rocksdb") for m in o["customMetrics"]) for o in query.lastProgress["stateOperators"])
