@@ -7,7 +7,7 @@ different run times), more ``total_orders`` wins, then the later
 ``max_processing_time``, then more ``total_items_sold``.  The remaining
 columns only make the choice deterministic.
 
-Compaction is an aggregate (``max_by``) rather than a window, so Spark
+Compaction is an aggregate (the largest row) rather than a window, so Spark
 combines rows on the map side before the shuffle: a key rewritten by many
 batches never travels whole to one task.
 """
@@ -32,11 +32,11 @@ def latest_per_key(changes: DataFrame, key: str = "rowkey",
     """Newest row per non-NULL ``key`` (all columns of the chosen row)."""
     precedence = precedence or NEWEST_FIRST
     cols = changes.columns
-    tie_break = precedence + [c for c in cols if c not in precedence and c != key]
-    order = F.struct(*[F.col(c) for c in tie_break])
+    # Compared column by column in this order; the row is shuffled once, not beside its rank.
+    ranked = precedence + [c for c in cols if c not in precedence and c != key]
     keyed = changes.where(F.col(key).isNotNull())
-    chosen = keyed.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-    return chosen.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    chosen = keyed.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in ranked])).alias("_row"))
+    return chosen.select(*[F.col(key if c == key else f"_row.{c}").alias(c) for c in cols])
 
 
 def snapshot_as_of(changes: DataFrame, batch_id: int) -> DataFrame:

@@ -90,9 +90,11 @@ def write_wide_store(stored: DataFrame, totals: DataFrame, path: str) -> int:
     left_out = Observation("totals without a row key")
     counted = totals.observe(left_out, F.count_if(F.col("rowkey").isNull()).alias("n"))
     wide_store(stored, counted).write.parquet(path)
-    keys = stored.sparkSession.read.parquet(path).select("rowkey")
-    lost = stored.where(F.col("rowkey").isNotNull()).join(keys, "rowkey", "left_anti").count()
-    doubled = keys.groupBy("rowkey").count().where("count > 1").count()
+    written = stored.sparkSession.read.parquet(path).select("rowkey", F.lit(0).alias("before"), F.lit(1).alias("now"))
+    keys = written.union(stored.where(F.col("rowkey").isNotNull()).select("rowkey", F.lit(1), F.lit(0)))
+    found = keys.groupBy("rowkey").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    lost, doubled = found.agg(F.coalesce(F.sum(F.when(F.col("now") == 0, F.col("before"))), F.lit(0)),
+                              F.count_if(F.col("now") > 1)).first()
     if lost or doubled:
         raise RuntimeError(f"the wide store in {path} lost {lost} stored keys and holds {doubled} keys twice")
     return left_out.get["n"]

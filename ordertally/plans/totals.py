@@ -89,7 +89,7 @@ def unified_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .select(strip_line(F.col("line")).alias("_text")))
     texts = msg_text.unionByName(line_text)
     return totals_of_distinct_texts(
-        texts.select(F.sha2(F.col("_text").cast("binary"), 256).alias("_digest"), "_text"))
+        texts.select(F.unhex(F.sha2(F.col("_text").cast("binary"), 256)).alias("_digest"), "_text"))
 
 
 def minute_revenue_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,13 @@ def test_gaps_between_ids_at_the_ends_of_the_range(spark):
     ids = spark.createDataFrame([(i,) for i in (least, 0, 1, 5, largest, None)], "id long")
     assert sorted(map(tuple, id_gaps(ids).collect())) == [
         (least + 1, -1, largest), (2, 4, 3), (6, largest - 1, largest - 6)]
+
+
+def test_compaction_sends_each_column_once(spark):
+    """Long texts would double the shuffle if rows travelled beside what ranks them."""
+    changes = spark.range(1000).selectExpr("id AS batch_id", "md5(string(id)) AS rowkey", "repeat(md5(string(-id)), 9) AS region")
+    newest = latest_per_key(changes, precedence=["batch_id"])
+    plan = newest._jdf.queryExecution().optimizedPlan()
+    aggregate = plan.toString().split("Aggregate [rowkey", 1)[1].splitlines()[0]
+    assert aggregate.count("region") <= 2   # name and value
+    assert newest.exceptAll(changes).count() == 0 and newest.count() == 1000
