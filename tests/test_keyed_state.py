@@ -132,3 +132,12 @@ def test_minute_files_keep_their_state_on_disk(spark, scratch):
                                available_now=True, state_partitions=2)
     query.awaitTermination()
     assert all(any(m.startswith("rocksdb") for m in o["customMetrics"]) for o in query.lastProgress["stateOperators"])
+
+
+def test_state_is_looked_up_once_for_each_order(spark, scratch):
+    add_batches(f"{scratch}/in", [[(s, order(s)) for s in range(20)], [(s, order(s)) for s in range(10, 40)]])
+    query = start_stream(spark, running_totals(replay_source(spark, f"{scratch}/in", 1)), FolderPerBatchSink(f"{scratch}/out"),
+                         f"{scratch}/checkpoint", available_now=True, state_partitions=2)
+    query.awaitTermination()
+    lookups = [[op["customMetrics"]["rocksdbGetCount"] for op in p["stateOperators"]] for p in query.recentProgress]
+    assert lookups == [[20, 20], [30, 30]]
