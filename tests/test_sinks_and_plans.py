@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordertally.operators.changelog import latest_per_key
+from ordertally.operators.changelog import latest_per_group, latest_per_key
 from ordertally.operators.store import shard_of
 from ordertally.plans import changelog, store, totals
 from ordertally.streaming.sinks import (
@@ -260,3 +260,11 @@ def test_retired_batches_are_replaced_by_their_snapshot(spark, scratch, capsys):
     plan = capsys.readouterr().out
     # Folders of retired batches are pruned before the scan.
     assert any("PartitionFilters" in line and "> 2)" in line for line in plan.splitlines())
+
+
+def test_latest_totals_are_found_without_sorting(spark):
+    rows = spark.createDataFrame([(1, "TW", "a", 5), (3, "TW", "a", None), (2, "TW", "a", 7), (1, None, None, 2)],
+                                 "batch_id long, region string, rowkey string, total_orders long")
+    latest = latest_per_group(rows, ["region", "rowkey"])
+    assert {tuple(r) for r in latest.collect()} == {(3, "TW", "a", None), (1, None, None, 2)}
+    assert "SortAggregate" not in _plan(latest)
