@@ -16,7 +16,8 @@ def market_code(region: Column) -> Column:
     """Two-letter upper-case market code of a region as sent, NULL if it is none."""
     plain = F.translate(region, FULL_WIDTH, "".join(LETTERS))
     plain = F.regexp_replace(plain, r"(?U)^\s+|\s+\z", "")
-    return F.when(plain.rlike(r"^[A-Za-z]{2}\z"), F.upper(plain))
+    # Most regions are such a code already, and need no cleaning.
+    return F.when(region.rlike(r"^[A-Z]{2}\z"), region).when(plain.rlike(r"^[A-Za-z]{2}\z"), F.upper(plain))
 
 
 def market_of(region: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.decode import decode_orders, encode_orders, is_blank, strip_line
 from ordertally.functions.keys import delimited_row_key, row_key
+from ordertally.functions.regions import market_code
 from ordertally.plans.archive import republish_archive_orders
 from ordertally.plans.decode_sql import json_order_decode_sql
 
@@ -157,3 +158,10 @@ def test_timestamp_tokens_the_rules_reject(spark):
     assert r[4]["ts"] == 1714983072 and not r[4]["malformed"]       # 08:11:12.5 UTC
     assert r[5]["ts"] == 9223372036854 and not r[5]["malformed"]
     assert r[6]["ts"] == 1714990272 and not r[6]["malformed"]
+
+
+def test_market_codes_with_and_without_cleaning(spark):
+    sent = {"TW": "TW", "tw": "TW", " Tw\u3000": "TW", "TW\n": "TW", "\uff34\uff37": "TW", "TWN": None, "T1": None, "": None,
+            None: None}
+    regions = spark.createDataFrame([(region,) for region in sent], "region string")
+    assert [row[0] for row in regions.select(market_code(F.col("region"))).collect()] == list(sent.values())
